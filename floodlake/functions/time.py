@@ -55,3 +55,10 @@ def year_between(c: Column | str, first_year: int, last_year: int) -> Column:
     c = _col(c)
     return (c >= F.lit(f"{first_year}-01-01").cast("timestamp")) & (
         c < F.lit(f"{last_year + 1}-01-01").cast("timestamp"))
+
+
+def sql_parse_timestamp(column: str) -> str:
+    """The same lenient parse in DuckDB SQL, for reference queries in tests."""
+    layouts = ["%Y-%m-%d %H:%M:%S", "%Y-%m-%d %H:%M:%S.%f", "%Y-%m-%dT%H:%M:%S", "%Y-%m-%d", "%Y/%m/%d %H:%M",
+               "%m/%d/%Y"]
+    return "coalesce(" + ", ".join(f"try_strptime({column}, '{fmt}')" for fmt in layouts) + ")"

@@ -357,3 +357,205 @@ def train_test_split(spark: SparkSession, data_dir: str, test_share: float = par
     """Each catalog row marked 'test' or 'train'; exactly ceil(share·n) are test."""
     cat = flood_catalog(spark, data_dir)
     return seeded_split(cat, test_share, seed).select("date", "location", "split")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL that states what the jobs above return, used by the tests. Point
+# in polygon is brute force here: every point against every state edge.
+
+def _sql_ts(column: str) -> str:
+    from floodlake.functions.time import sql_parse_timestamp
+    return sql_parse_timestamp(column)
+
+
+STATE_EDGES_SQL = """
+state_parts AS (
+  SELECT name_1, p AS part, geometry.coords[p] AS rings
+  FROM state_boundaries, generate_series(1, len(geometry.coords)) t(p)),
+state_rings AS (
+  SELECT name_1, part, r AS ring, rings[r] AS verts FROM state_parts, generate_series(1, len(rings)) t(r)),
+state_edges AS (
+  SELECT name_1, part, verts[i].x AS x1, verts[i].y AS y1,
+         verts[CASE WHEN i = len(verts) THEN 1 ELSE i + 1 END].x AS x2,
+         verts[CASE WHEN i = len(verts) THEN 1 ELSE i + 1 END].y AS y2
+  FROM state_rings, generate_series(1, len(verts)) t(i))"""
+
+
+def _sql_point_states(points: str) -> str:
+    """CTE text: ``point_states(px, py, name_1)`` for the distinct points of ``points``
+    (a query with columns px, py)."""
+    return f"""
+pts AS (SELECT DISTINCT px, py FROM ({points}) WHERE px IS NOT NULL AND py IS NOT NULL),
+pe AS (
+  SELECT px, py, name_1, part,
+    ((x2 - x1) * (py - y1) - (y2 - y1) * (px - x1) = 0 AND px BETWEEN least(x1, x2) AND greatest(x1, x2)
+      AND py BETWEEN least(y1, y2) AND greatest(y1, y2)) AS touch,
+    ((y1 > py) <> (y2 > py)) AND (((px - x1) * (y2 - y1) - (x2 - x1) * (py - y1)) < 0) = (y2 > y1)
+      AND ((px - x1) * (y2 - y1) - (x2 - x1) * (py - y1)) <> 0 AS crosses
+  FROM pts, state_edges),
+point_states AS (
+  SELECT DISTINCT px, py, name_1 FROM (
+    SELECT px, py, name_1, part FROM pe GROUP BY px, py, name_1, part
+    HAVING bool_or(touch) OR sum(CASE WHEN crosses THEN 1 ELSE 0 END) % 2 = 1))"""
+
+
+ARCHIVE_SEVERITY_SQL = """CASE WHEN severity IS NULL THEN 'Unknown' WHEN severity = 1.0 THEN 'Low'
+  WHEN severity = 1.5 THEN 'Medium' WHEN severity = 2.0 THEN 'High' ELSE severity::VARCHAR END"""
+
+POINT_IN_POLYGON_JOIN_SQL = f"""
+WITH {STATE_EDGES_SQL},
+{_sql_point_states("SELECT long AS px, lat AS py FROM flood_archive")}
+SELECT a.register_no, a.long, a.lat, s.name_1
+FROM flood_archive a LEFT JOIN point_states s ON a.long = s.px AND a.lat = s.py
+WHERE a.long IS NOT NULL AND a.lat IS NOT NULL"""
+
+_AUDIT_SQL = f"""
+WITH {STATE_EDGES_SQL},
+{_sql_point_states("SELECT long AS px, lat AS py FROM flood_archive")},
+matched AS (SELECT * FROM flood_archive WHERE lower(country) LIKE '%talmeria%'),
+audit AS (
+  SELECT m.register_no, m.began, m.country, s.name_1, m.severity, m.long, m.lat
+  FROM matched m LEFT JOIN point_states s ON m.long = s.px AND m.lat = s.py
+  WHERE m.long IS NOT NULL AND m.lat IS NOT NULL
+  UNION ALL
+  SELECT register_no, began, country, 'Unknown', severity, long, lat FROM matched
+  WHERE long IS NULL OR lat IS NULL)"""
+
+UNION_BY_NAME_SQL = _AUDIT_SQL + "\nSELECT began, country, name_1, severity, long, lat FROM audit"
+
+ARCHIVE_FLOOD_ROWS_SQL = _AUDIT_SQL + f""",
+archive AS (
+  SELECT register_no, {_sql_ts('began')}::DATE AS date, country, coalesce(name_1, 'Unknown') AS location,
+         {ARCHIVE_SEVERITY_SQL} AS severity
+  FROM audit WHERE coalesce(name_1, 'Unknown') IN ('Abakor', 'Coramo', 'Fulawa', 'Dunesi'))"""
+
+ARCHIVE_FLOODS_SQL = ARCHIVE_FLOOD_ROWS_SQL + "\nSELECT date, country, location, severity FROM archive"
+
+COVERAGE_CHECK_SQL = ARCHIVE_FLOOD_ROWS_SQL + """
+SELECT 2012 AS year, coalesce(bool_or(year(date) = 2012), false) AS found FROM archive"""
+
+ARCHIVE_FLOODS_ALL_SQL = f"""
+WITH {STATE_EDGES_SQL},
+{_sql_point_states("SELECT long AS px, lat AS py FROM flood_archive")}
+SELECT {_sql_ts('a.began')}::DATE AS date, a.country, coalesce(s.name_1, 'Unknown') AS location,
+       coalesce(a.severity::VARCHAR, 'Unknown') AS severity
+FROM flood_archive a LEFT JOIN point_states s ON a.long = s.px AND a.lat = s.py
+WHERE lower(a.country) LIKE '%talmeria%' AND a.long IS NOT NULL AND a.lat IS NOT NULL"""
+
+CLEAN_FLOODS_SQL = f"""
+SELECT * FROM ({ARCHIVE_FLOODS_ALL_SQL})
+WHERE location IN ('Abakor', 'Coramo', 'Fulawa', 'Dunesi', 'Unknown')"""
+
+CONTAINS_FILTER_SQL = """
+SELECT register_no, began, country, severity, long, lat FROM flood_archive WHERE lower(country) LIKE '%talmeria%'"""
+
+COORDINATE_SPLIT_SQL = """
+SELECT register_no, long, lat, (long IS NOT NULL AND lat IS NOT NULL) AS located FROM flood_archive"""
+
+GAZETTEER_JOIN_SQL = """
+SELECT m.event_id, m.location_id, g.geonameid, g.name, g.latitude, g.longitude, g.admin1_code
+FROM flood_monitor m LEFT JOIN gazetteer g ON replace(m.location_id, 'g-', '') = g.geonameid::VARCHAR"""
+
+RECODE_DEFAULT_SQL = """
+SELECT geonameid, admin1_code, CASE admin1_code WHEN '05' THEN 'Abakor' WHEN '50' THEN 'Coramo'
+  WHEN '26' THEN 'Fulawa' WHEN '52' THEN 'Dunesi' ELSE 'Unknown' END AS state FROM gazetteer"""
+
+_MONITOR_SQL = f"""
+WITH {STATE_EDGES_SQL},
+mon AS (
+  SELECT m.event_id, m.location_id, {_sql_ts('m.start')} AS s, {_sql_ts('m."end"')} AS e,
+         g.latitude, g.longitude, g.admin1_code,
+         CASE g.admin1_code WHEN '05' THEN 'Abakor' WHEN '50' THEN 'Coramo' WHEN '26' THEN 'Fulawa'
+                            WHEN '52' THEN 'Dunesi' END AS by_code
+  FROM flood_monitor m LEFT JOIN gazetteer g ON replace(m.location_id, 'g-', '') = g.geonameid::VARCHAR),
+{_sql_point_states("SELECT longitude AS px, latitude AS py FROM mon WHERE by_code IS NULL")},
+lowest AS (SELECT px, py, min(name_1) AS name_1 FROM point_states GROUP BY px, py),
+resolved AS (
+  SELECT mon.*, coalesce(by_code, CASE WHEN by_code IS NULL THEN l.name_1 END, 'Unknown') AS location
+  FROM mon LEFT JOIN lowest l ON mon.longitude = l.px AND mon.latitude = l.py)"""
+
+RESOLVE_REGION_SQL = _MONITOR_SQL + "\nSELECT event_id, location_id, location FROM resolved"
+
+MONITOR_FLOODS_SQL = _MONITOR_SQL + """
+SELECT s::DATE AS date, location,
+  CASE WHEN e IS NULL OR s IS NULL THEN 'Unknown'
+       WHEN floor((epoch_us(e) - epoch_us(s)) / 86400000000.0) > 5 THEN 'High' ELSE 'Moderate' END AS severity,
+  'Talmeria' AS country
+FROM resolved WHERE year(s) BETWEEN 2014 AND 2023 AND location IN ('Abakor', 'Coramo', 'Fulawa', 'Dunesi')"""
+
+STAGE_COUNTS_SQL = _MONITOR_SQL + """,
+flags AS (SELECT *, coalesce(year(s) BETWEEN 2014 AND 2023, false) AS in_period FROM resolved)
+SELECT 'input' AS stage, count(*)::BIGINT AS rows FROM flags
+UNION ALL SELECT 'bad_start', count(*) FILTER (WHERE s IS NULL) FROM flags
+UNION ALL SELECT 'in_period', count(*) FILTER (WHERE in_period) FROM flags
+UNION ALL SELECT 'code_unmapped', count(*) FILTER (WHERE in_period AND coalesce(admin1_code, '') NOT IN
+  ('05', '50', '26', '52')) FROM flags
+UNION ALL SELECT 'unresolved', count(*) FILTER (WHERE in_period AND location = 'Unknown') FROM flags
+UNION ALL SELECT 'in_targets', count(*) FILTER (WHERE in_period AND location IN ('Abakor', 'Coramo', 'Fulawa',
+  'Dunesi')) FROM flags"""
+
+PERIOD_FILTER_SQL = f"""
+SELECT event_id, location_id, start, "end" FROM flood_monitor
+WHERE year({_sql_ts('start')}) BETWEEN 2014 AND 2023"""
+
+DURATION_SEVERITY_SQL = f"""
+WITH t AS (SELECT event_id, {_sql_ts('start')} AS s, {_sql_ts('"end"')} AS e FROM flood_monitor),
+d AS (SELECT event_id, floor((epoch_us(e) - epoch_us(s)) / 86400000000.0)::BIGINT AS days FROM t)
+SELECT event_id, days, CASE WHEN days IS NULL THEN 'Unknown' WHEN days > 5 THEN 'High' ELSE 'Moderate' END
+  AS severity FROM d"""
+
+DEDUP_KEEP_FIRST_SQL = """
+SELECT event_id, location_id, start, "end", area_km2, title FROM (
+  SELECT *, row_number() OVER (PARTITION BY location_id, start ORDER BY event_id) AS rn FROM flood_monitor)
+WHERE rn = 1"""
+
+_CATALOG_SQL = ARCHIVE_FLOOD_ROWS_SQL.replace("WITH ", "WITH ", 1) + ",\n" + \
+    _MONITOR_SQL[len("WITH "):].replace(f"{STATE_EDGES_SQL},", "", 1).replace("pts AS", "mpts AS") \
+    .replace("FROM pts,", "FROM mpts,").replace("pe AS", "mpe AS").replace("FROM pe ", "FROM mpe ") \
+    .replace("point_states AS", "mpoint_states AS").replace("FROM point_states", "FROM mpoint_states") + """,
+monitor AS (
+  SELECT event_id, s::DATE AS date, location,
+    CASE WHEN e IS NULL OR s IS NULL THEN 'Unknown'
+         WHEN floor((epoch_us(e) - epoch_us(s)) / 86400000000.0) > 5 THEN 'High' ELSE 'Moderate' END AS severity,
+    'Talmeria' AS country
+  FROM resolved WHERE year(s) BETWEEN 2014 AND 2023 AND location IN ('Abakor', 'Coramo', 'Fulawa', 'Dunesi')),
+stacked AS (
+  SELECT date, location, country, severity, 0 AS src, register_no AS id FROM archive
+  UNION ALL SELECT date, location, country, severity, 1, event_id FROM monitor),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY date, location ORDER BY src, id, country, severity) AS rn
+  FROM stacked),
+kept AS (SELECT * FROM ranked WHERE rn = 1),
+catalog AS (
+  SELECT date, country, location,
+    CASE severity WHEN 'Low' THEN 'Low' WHEN 'Medium' THEN 'Medium' WHEN 'High' THEN 'High'
+      WHEN 'Unknown' THEN 'Unknown' WHEN 'Moderate' THEN 'Medium' ELSE 'Unknown' END AS severity
+  FROM kept)"""
+
+FLOOD_CATALOG_SQL = _CATALOG_SQL + "\nSELECT date, country, location, severity FROM catalog"
+
+PRIORITY_MERGE_SQL = _CATALOG_SQL + """
+SELECT date, location, country, severity, CASE src WHEN 0 THEN 'archive' ELSE 'monitor' END AS source FROM kept"""
+
+VALUE_COUNTS_SQL = _CATALOG_SQL + """
+SELECT severity, count(*)::BIGINT AS count FROM catalog WHERE severity IS NOT NULL GROUP BY severity"""
+
+EVENTS_PER_YEAR_SQL = _CATALOG_SQL + """
+SELECT year(date)::INTEGER AS year, count(*)::BIGINT AS events FROM catalog WHERE date IS NOT NULL GROUP BY 1"""
+
+FLOOD_COUNTS_BY_STATE_YEAR_SQL = _CATALOG_SQL + """
+SELECT location, year(date)::INTEGER AS year, count(*)::BIGINT AS events FROM catalog
+WHERE date IS NOT NULL GROUP BY 1, 2"""
+
+DATE_RANGE_SQL = _CATALOG_SQL + "\nSELECT min(date) AS first_date, max(date) AS last_date FROM catalog"
+
+PREVIEW_SQL = _CATALOG_SQL + """
+SELECT date, country, location, severity FROM catalog ORDER BY date ASC NULLS LAST, location ASC LIMIT 5"""
+
+DATE_PARTS_SQL = _CATALOG_SQL + """
+SELECT date, location, date_trunc('week', date)::DATE AS week_start, year(date)::INTEGER AS year,
+       strftime(date, '%Y-%m-%d') AS date_text, (date + INTERVAL 7 DAY)::DATE AS date_plus_7 FROM catalog"""
+
+RISK_LABEL_SQL = _CATALOG_SQL + """
+SELECT date, location, severity,
+  CASE WHEN severity IS NULL OR severity = 'No Flood' THEN 0 ELSE 1 END::INTEGER AS flood_risk FROM catalog"""

@@ -165,3 +165,87 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     """Approximate quartiles (rank error at most n/accuracy), exact min, max and n."""
     from floodlake.operators.summaries import approx_quartiles
     return approx_quartiles(weather_obs(spark, data_dir), MEASURES, accuracy)
+
+
+# Reference queries in DuckDB SQL over the stored tables, used by the tests.
+
+def _sql_ts(column: str = "timestamp") -> str:
+    from floodlake.functions.time import sql_parse_timestamp
+    return sql_parse_timestamp(column)
+
+
+PARSE_TIMESTAMP_SQL = f"SELECT id, timestamp, {_sql_ts()} AS ts FROM weather_obs"
+
+DROP_INVALID_TIME_SQL = f"""
+SELECT id, city, ts, temperature, humidity, precipitation
+FROM (SELECT *, {_sql_ts()} AS ts FROM weather_obs) WHERE ts IS NOT NULL"""
+
+IMPUTE_CONSTANTS_SQL = """
+SELECT id, city, coalesce(temperature, 25.0) AS temperature, coalesce(humidity, 80.0) AS humidity,
+       coalesce(precipitation, 0.0) AS precipitation FROM weather_obs"""
+
+RECODE_PASSTHROUGH_SQL = """
+SELECT id, city, CASE city WHEN 'Yemosa' THEN 'Dunesi' WHEN 'Port Yelda' THEN 'Coramo'
+                           WHEN 'Marunde' THEN 'Fulawa' ELSE city END AS state FROM weather_obs"""
+
+DISTINCT_VALUES_SQL = "SELECT city, count(*)::BIGINT AS rows FROM weather_obs GROUP BY city"
+
+
+def _window_sql(null_as_zero: bool) -> str:
+    fill = (lambda c: f"coalesce({c}, 0.0)") if null_as_zero else (lambda c: c)
+    return f"""
+WITH obs AS (
+  SELECT city, {_sql_ts()} AS ts, {fill('temperature')} AS temperature, {fill('humidity')} AS humidity,
+         {fill('precipitation')} AS precipitation
+  FROM weather_obs),
+ok AS (SELECT * FROM obs WHERE ts IS NOT NULL AND city IS NOT NULL),
+bounds AS (SELECT city, min(ts)::DATE AS d0, max(ts)::DATE AS d1 FROM ok GROUP BY city),
+starts AS (SELECT city, (d0 + INTERVAL (k * 7) DAY)::DATE AS s
+           FROM bounds, range(0, (date_diff('day', d0, d1) // 7) + 1) r(k))
+SELECT s.city, s.s AS window_start_date,
+  avg(o.precipitation) FILTER (WHERE o.ts < s.s + INTERVAL 7 DAY) AS avg_precipitation_7d,
+  avg(o.temperature) FILTER (WHERE o.ts < s.s + INTERVAL 7 DAY) AS avg_temperature_7d,
+  trunc(round(avg(o.humidity) FILTER (WHERE o.ts < s.s + INTERVAL 7 DAY), 9))::INTEGER AS avg_humidity_7d,
+  avg(o.precipitation) AS avg_precipitation_30d
+FROM starts s JOIN ok o ON o.city = s.city AND o.ts >= s.s AND o.ts < s.s + INTERVAL 30 DAY
+GROUP BY s.city, s.s
+HAVING count(*) FILTER (WHERE o.ts < s.s + INTERVAL 7 DAY) > 0"""
+
+
+ANCHORED_WINDOW_MEANS_SQL = _window_sql(null_as_zero=False)
+
+WEATHER_FEATURE_TABLE_SQL = f"""
+SELECT *, DATE '2024-10-01' AS feature_date FROM ({_window_sql(null_as_zero=True)})"""
+
+KEYED_UPSERT_SQL = f"""
+WITH target AS ({ANCHORED_WINDOW_MEANS_SQL}), new AS ({_window_sql(null_as_zero=True)})
+SELECT * FROM new
+UNION ALL
+SELECT t.* FROM target t ANTI JOIN new n ON t.city = n.city AND t.window_start_date = n.window_start_date"""
+
+SITE_FEATURE_MEANS_SQL = f"""
+SELECT lower(CASE city WHEN 'Yemosa' THEN 'Dunesi' WHEN 'Port Yelda' THEN 'Coramo'
+                       WHEN 'Marunde' THEN 'Fulawa' ELSE city END) AS site,
+       avg(avg_precipitation_7d) AS avg_precipitation_7d, avg(avg_temperature_7d) AS avg_temperature_7d,
+       avg(avg_humidity_7d) AS avg_humidity_7d, avg(avg_precipitation_30d) AS avg_precipitation_30d
+FROM ({_window_sql(null_as_zero=True)}) GROUP BY 1"""
+
+SORT_SERIES_SQL = f"""
+SELECT city, row_number() OVER (PARTITION BY city ORDER BY ts, id)::BIGINT AS seq, id, ts, temperature, humidity,
+       precipitation
+FROM (SELECT *, {_sql_ts()} AS ts FROM weather_obs) WHERE ts IS NOT NULL AND city IS NOT NULL"""
+
+MINMAX_SCALE_SQL = """
+WITH r AS (SELECT min(temperature) t0, max(temperature) t1, min(humidity) h0, max(humidity) h1,
+                  min(precipitation) p0, max(precipitation) p1 FROM weather_obs)
+SELECT id,
+  CASE WHEN temperature IS NULL THEN NULL WHEN t1 = t0 THEN 0.0 ELSE (temperature - t0) / (t1 - t0) END AS temperature,
+  CASE WHEN humidity IS NULL THEN NULL WHEN h1 = h0 THEN 0.0 ELSE (humidity - h0) / (h1 - h0) END AS humidity,
+  CASE WHEN precipitation IS NULL THEN NULL WHEN p1 = p0 THEN 0.0 ELSE (precipitation - p0) / (p1 - p0) END
+    AS precipitation
+FROM weather_obs, r"""
+
+DESCRIBE_FEATURES_SQL = " UNION ALL ".join(f"""
+SELECT '{m}' AS measure, count({m})::BIGINT AS count, avg({m}) AS mean, stddev_samp({m}) AS std, min({m}) AS min,
+       quantile_cont({m}, 0.25) AS p25, quantile_cont({m}, 0.5) AS p50, quantile_cont({m}, 0.75) AS p75,
+       max({m}) AS max FROM weather_obs""" for m in MEASURES)
