@@ -65,3 +65,19 @@ def scene_series(spark: SparkSession, data_dir: str, region: str = params.TARGET
     from floodlake.plans.scenes import scene_feature_rows, scene_metadata
     return series(scene_feature_rows(scene_metadata(spark, data_dir)), "region", region, "week_start_date",
                   "image_count")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _features_sql() -> str:
+    from floodlake.plans.weather import WEATHER_FEATURE_TABLE_SQL
+    return WEATHER_FEATURE_TABLE_SQL
+
+
+DASHBOARD_EXPORT_SQL = f"""
+SELECT city, strftime(window_start_date, '%Y-%m-%d') AS window_start_date, avg_precipitation_7d,
+       avg_temperature_7d, avg_humidity_7d, avg_precipitation_30d FROM ({_features_sql()})"""
+
+REGION_SERIES_SQL = f"""
+SELECT window_start_date AS x, avg_precipitation_7d AS y FROM ({_features_sql()})
+WHERE lower(city) = 'abakor' AND avg_precipitation_7d IS NOT NULL"""

@@ -118,3 +118,60 @@ def grid_weather(spark: SparkSession, data_dir: str) -> DataFrame:
                          kelvin_to_celsius("t2m").alias("temperature"),
                          relative_humidity(kelvin_to_celsius("t2m"), kelvin_to_celsius("d2m")).alias("humidity"),
                          metres_to_mm("tp").alias("precipitation"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+CONVERT_UNITS_SQL = """
+SELECT valid_time, latitude, longitude, variable,
+  CASE WHEN NOT isfinite(value) THEN NULL WHEN variable IN ('t2m', 'd2m') THEN value - 273.15
+       WHEN variable = 'tp' THEN value * 1000 END AS converted,
+  CASE WHEN variable IN ('t2m', 'd2m') THEN 'C' WHEN variable = 'tp' THEN 'mm' END AS unit
+FROM reanalysis"""
+
+_CELLS_SQL = """
+cells AS (
+  SELECT valid_time, latitude, longitude,
+    max(CASE WHEN variable = 'tp' AND isfinite(value) THEN value END) AS tp,
+    max(CASE WHEN variable = 't2m' AND isfinite(value) THEN value END) AS t2m,
+    max(CASE WHEN variable = 'd2m' AND isfinite(value) THEN value END) AS d2m
+  FROM reanalysis GROUP BY 1, 2, 3)"""
+
+GRID_SCAN_SQL = f"WITH {_CELLS_SQL} SELECT * FROM cells"
+
+RELATIVE_HUMIDITY_SQL = f"""
+WITH {_CELLS_SQL.replace("FROM reanalysis", "FROM reanalysis WHERE variable IN ('t2m', 'd2m')")}
+SELECT valid_time, latitude, longitude,
+  CASE WHEN t2m IS NULL OR d2m IS NULL THEN NULL ELSE least(100.0, greatest(0.0,
+    100 * (6.1078 * pow(10, 7.5 * (d2m - 273.15) / (237.3 + (d2m - 273.15))))
+        / (6.1078 * pow(10, 7.5 * (t2m - 273.15) / (237.3 + (t2m - 273.15)))))) END AS rh
+FROM cells"""
+
+_SITE_CELLS_SQL = """
+sites AS (SELECT geonameid, name AS site, latitude AS site_latitude, longitude AS site_longitude FROM gazetteer
+          WHERE feature_code IN ('PPLA', 'PPLC')),
+lats AS (SELECT DISTINCT latitude FROM reanalysis),
+lat_pick AS (SELECT s.*, arg_min(l.latitude, [abs(l.latitude - s.site_latitude), -l.latitude]) AS grid_latitude
+             FROM sites s, lats l GROUP BY ALL),
+lons AS (SELECT DISTINCT latitude, longitude FROM reanalysis),
+site_cells AS (
+  SELECT p.*, arg_min(o.longitude, [abs(o.longitude - p.site_longitude), -o.longitude]) AS grid_longitude
+  FROM lat_pick p JOIN lons o ON o.latitude = p.grid_latitude GROUP BY ALL)"""
+
+NEAREST_GRID_JOIN_SQL = f"""
+WITH {_SITE_CELLS_SQL}
+SELECT site, site_latitude, site_longitude, grid_latitude, grid_longitude FROM site_cells"""
+
+GRID_ALIGN_JOIN_SQL = f"""
+WITH {_SITE_CELLS_SQL}, {_CELLS_SQL.replace("FROM reanalysis", "FROM reanalysis WHERE variable IN ('tp', 't2m', 'd2m')")}
+SELECT s.site, c.valid_time, c.tp, c.t2m, c.d2m FROM site_cells s
+JOIN cells c ON c.latitude = s.grid_latitude AND c.longitude = s.grid_longitude"""
+
+GRID_WEATHER_SQL = f"""
+WITH {_SITE_CELLS_SQL}, {_CELLS_SQL.replace("FROM reanalysis", "FROM reanalysis WHERE variable IN ('tp', 't2m', 'd2m')")}
+SELECT s.site AS city, c.valid_time AS timestamp, c.t2m - 273.15 AS temperature,
+  CASE WHEN c.t2m IS NULL OR c.d2m IS NULL THEN NULL ELSE least(100.0, greatest(0.0,
+    100 * (6.1078 * pow(10, 7.5 * (c.d2m - 273.15) / (237.3 + (c.d2m - 273.15))))
+        / (6.1078 * pow(10, 7.5 * (c.t2m - 273.15) / (237.3 + (c.t2m - 273.15)))))) END AS humidity,
+  c.tp * 1000 AS precipitation
+FROM site_cells s JOIN cells c ON c.latitude = s.grid_latitude AND c.longitude = s.grid_longitude"""

@@ -171,3 +171,35 @@ def log_scene_search(spark: SparkSession, data_dir: str, log_root: str, run_date
     """Run the search and append its rows to the scene metadata log."""
     found = scene_search(spark, data_dir, run_date, mode)
     return VersionedTable(spark, log_root, TABLES["scene_metadata"]).append(found)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+FROM_EPOCH_MS_SQL = """
+SELECT image_id, date, CASE WHEN date BETWEEN -62135596800000 AND 253402300799999 THEN make_timestamp(date * 1000)
+  END AS ts FROM scene_metadata"""
+
+WEEKLY_SCENE_COUNTS_SQL = """
+SELECT region, date_trunc('week', make_timestamp(date * 1000))::DATE AS week_start_date,
+       count(DISTINCT image_id)::BIGINT AS image_count
+FROM scene_metadata WHERE date IS NOT NULL AND region IS NOT NULL GROUP BY 1, 2"""
+
+FIRST_SCENE_PER_REGION_SQL = """
+SELECT region, image_id, date FROM (
+  SELECT *, row_number() OVER (PARTITION BY region ORDER BY date, image_id) AS rn FROM scene_metadata
+  WHERE date IS NOT NULL AND region IS NOT NULL) WHERE rn = 1"""
+
+SCENE_FEATURE_TABLE_SQL = """
+WITH one AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY image_id ORDER BY date, region) AS rn
+                 FROM scene_metadata WHERE date IS NOT NULL AND region IS NOT NULL) WHERE rn = 1)
+SELECT region, date_trunc('week', make_timestamp(date * 1000))::DATE AS week_start_date,
+       count(*)::BIGINT AS image_count, DATE '2024-10-01' AS feature_date
+FROM one GROUP BY 1, 2"""
+
+SCENE_METADATA_BOOTSTRAP_SQL = """
+SELECT image_id, date, region FROM (
+  SELECT *, row_number() OVER (PARTITION BY image_id ORDER BY date, region) AS rn FROM scene_metadata
+  WHERE date IS NOT NULL AND date >= 946684800000 AND region IS NOT NULL) WHERE rn = 1"""
+
+STREAM_SCENE_COUNTS_SQL = WEEKLY_SCENE_COUNTS_SQL

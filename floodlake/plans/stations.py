@@ -135,3 +135,27 @@ def station_weather(spark: SparkSession, data_dir: str, first: str = "2014-01-01
     return rows.select(F.col("site").alias("city"), F.col("date").alias("timestamp"),
                        F.col("tavg").alias("temperature"), F.col("rhum").alias("humidity"),
                        F.col("prcp").alias("precipitation"), "station_id")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_CANDIDATES_SQL = """
+sites AS (SELECT geonameid, name AS site, latitude AS la, longitude AS lo FROM gazetteer
+          WHERE feature_code IN ('PPLA', 'PPLC')),
+dist AS (
+  SELECT s.geonameid, s.site, t.station_id,
+    2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(t.latitude - s.la) / 2), 2)
+      + cos(radians(s.la)) * cos(radians(t.latitude)) * pow(sin(radians(t.longitude - s.lo) / 2), 2))))
+      AS distance_km
+  FROM sites s, stations t WHERE t.latitude IS NOT NULL AND t.longitude IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY geonameid ORDER BY distance_km, station_id) AS rank
+           FROM dist),
+candidates AS (SELECT * FROM ranked WHERE rank <= 10 AND distance_km <= 50)"""
+
+NEAREST_STATIONS_SQL = f"""
+WITH {_CANDIDATES_SQL}
+SELECT site, station_id, distance_km, rank::INTEGER AS rank FROM candidates"""
+
+STATION_DAILY_SERIES_SQL = """
+SELECT station_id, date AS timestamp, tavg AS temperature, prcp AS precipitation, rhum AS humidity
+FROM station_days WHERE station_id = 'W000000' AND date BETWEEN DATE '2018-01-01' AND DATE '2019-12-31'"""
