@@ -151,12 +151,15 @@ _SITE_CELLS_SQL = """
 sites AS (SELECT geonameid, name AS site, latitude AS site_latitude, longitude AS site_longitude FROM gazetteer
           WHERE feature_code IN ('PPLA', 'PPLC')),
 lats AS (SELECT DISTINCT latitude FROM reanalysis),
-lat_pick AS (SELECT s.*, arg_min(l.latitude, [abs(l.latitude - s.site_latitude), -l.latitude]) AS grid_latitude
-             FROM sites s, lats l GROUP BY ALL),
+lat_pick AS (SELECT s.*, CASE WHEN s.site_latitude IS NOT NULL THEN
+                      arg_min(l.latitude, [abs(l.latitude - s.site_latitude), -l.latitude]) END AS grid_latitude
+             FROM sites s, lats l GROUP BY s.geonameid, s.site, s.site_latitude, s.site_longitude),
 lons AS (SELECT DISTINCT latitude, longitude FROM reanalysis),
 site_cells AS (
-  SELECT p.*, arg_min(o.longitude, [abs(o.longitude - p.site_longitude), -o.longitude]) AS grid_longitude
-  FROM lat_pick p JOIN lons o ON o.latitude = p.grid_latitude GROUP BY ALL)"""
+  SELECT p.*, CASE WHEN p.site_longitude IS NOT NULL THEN
+           arg_min(o.longitude, [abs(o.longitude - p.site_longitude), -o.longitude]) END AS grid_longitude
+  FROM lat_pick p LEFT JOIN lons o ON o.latitude = p.grid_latitude
+  GROUP BY p.geonameid, p.site, p.site_latitude, p.site_longitude, p.grid_latitude)"""
 
 NEAREST_GRID_JOIN_SQL = f"""
 WITH {_SITE_CELLS_SQL}
