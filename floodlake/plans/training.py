@@ -197,3 +197,8 @@ def serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
     return out
+
+
+def training_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per split and flood-risk label of the training table."""
+    return class_balance(training_table(spark, data_dir))
