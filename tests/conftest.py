@@ -14,7 +14,8 @@ sys.path.insert(0, os.path.dirname(__file__))
 @pytest.fixture(scope="session")
 def spark():
     from floodlake.session import build_session
-    session = build_session("local[4]", "floodlake-tests", {"spark.sql.shuffle.partitions": "4"})
+    session = build_session("local[4]", "floodlake-tests", {"spark.sql.shuffle.partitions": "4",
+                                                                "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="floodlake-tests-"))
