@@ -130,7 +130,7 @@ def fill_from_site_means(rows: DataFrame, windows: DataFrame) -> DataFrame:
 
 def group_mean_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest-window features with gaps filled by the site's window means."""
-    windows = weather_feature_rows(spark, data_dir)
+    windows = weather_feature_rows(spark, data_dir).checkpoint(eager=True)
     joined = nearest_windows(catalog_samples(spark, data_dir), windows)
     return fill_from_site_means(joined, windows).select("date", "location", "window_start_date", *FEATURES)
 
@@ -158,8 +158,9 @@ def feature_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_matrix(spark: SparkSession, data_dir: str, weather: str = "nearest") -> DataFrame:
     """Train and test samples with land-use areas, weekly scene counts and weather
     window features (nearest window, then the site mean; ``weather='site_mean'``
-    uses the site mean only). Remaining numeric gaps become 0; text stays."""
-    windows = weather_feature_rows(spark, data_dir)
+    uses the site mean only). Remaining numeric gaps become 0; text stays.
+    The weekly windows feed two joins, so they are checkpointed once."""
+    windows = weather_feature_rows(spark, data_dir).checkpoint(eager=True)
     wide = feature_lookup_join(spark, data_dir).drop("city").withColumn("site", F.lower("location"))
     if weather == "site_mean":
         with_weather = wide.withColumns({f: F.lit(None).cast("double") for f in FEATURES})
