@@ -36,8 +36,9 @@ def _next_index(i, n, closed: bool):
 def ring_meets_box(ring, minx, miny, maxx, maxy, closed: bool) -> Column:
     n = F.size(ring)
     last = n if closed else F.greatest(n - 1, F.lit(1))
-    return F.exists(F.sequence(F.lit(1), last), lambda i: segment_meets_box(
-        F.element_at(ring, i), F.element_at(ring, _next_index(i, n, closed)), minx, miny, maxx, maxy))
+    return F.when(n > 0, F.exists(F.sequence(F.lit(1), last), lambda i: segment_meets_box(
+        F.element_at(ring, i), F.element_at(ring, _next_index(i, n, closed)), minx, miny, maxx, maxy))) \
+        .otherwise(F.lit(False))
 
 
 def ring_crossings(ring, px, py) -> Column:
@@ -49,7 +50,7 @@ def ring_crossings(ring, px, py) -> Column:
         straddles = (a["y"] > py) != (b["y"] > py)
         t = (px - a["x"]) * (b["y"] - a["y"]) - (b["x"] - a["x"]) * (py - a["y"])
         return straddles & ((t < 0) == (b["y"] > a["y"])) & (t != 0)
-    return F.size(F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), crosses))
+    return F.when(n > 0, F.size(F.filter(F.sequence(F.lit(1), n), crosses))).otherwise(F.lit(0))
 
 
 def geometry_meets_box(geom: Column, minx, miny, maxx, maxy) -> Column:

@@ -15,7 +15,7 @@ from floodlake.operators.boxes import geometry_meets_box
 from floodlake.operators.dedup import keep_first
 from floodlake.schemas import SCENE_FEATURES, TABLES
 from floodlake.session import fresh_dir
-from floodlake.sources.store import VersionedTable
+from floodlake.sources.store import AppendLog, VersionedTable
 from floodlake.sources.tables import read_table
 
 # Scene metadata dated before 2000-01-01 (epoch milliseconds) is malformed.
@@ -100,7 +100,7 @@ def bootstrap_scene_metadata(spark: SparkSession, data_dir: str, store_root: str
     if not store.is_empty():
         return store.read()
     good, bad = split_malformed(scene_metadata(spark, data_dir))
-    VersionedTable(spark, quarantine_root, TABLES["scene_metadata"]).append(bad)
+    AppendLog(spark, quarantine_root, TABLES["scene_metadata"]).append(bad)
     kept = keep_first(good, ["image_id"], ["date", "region"])
     return store.upsert(kept)
 
@@ -170,7 +170,7 @@ def log_scene_search(spark: SparkSession, data_dir: str, log_root: str, run_date
                      mode: str = "IW") -> DataFrame:
     """Run the search and append its rows to the scene metadata log."""
     found = scene_search(spark, data_dir, run_date, mode)
-    return VersionedTable(spark, log_root, TABLES["scene_metadata"]).append(found)
+    return AppendLog(spark, log_root, TABLES["scene_metadata"]).append(found)
 
 
 # ---------------------------------------------------------------- reference SQL
