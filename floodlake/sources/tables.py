@@ -11,10 +11,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read one stored table with its declared schema.
 
     Catalyst prunes the columns a job does not use and pushes its filters into
-    the Parquet scan, so callers select and filter freely after this.
+    the Parquet scan (and through the spreading below), so callers select and
+    filter freely after this. A table stored as fewer splits than the cluster
+    has cores (one small file, one row group) would run its first stage in a
+    few tasks; ``spread`` then deals its rows round-robin over all cores. Large
+    tables already have many splits and are read as they are.
     """
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
