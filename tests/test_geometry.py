@@ -84,7 +84,7 @@ def even_odd_brute(rings) -> float:
 
 def test_even_odd_area_matches_brute_force_on_stored_layers(spark, sf001):
     layer = land_use(spark, sf001).where(F.col("geometry.type").isin("Polygon", "MultiPolygon")) \
-        .where(F.col("crs") == "EPSG:4326").limit(120)
+        .where(F.col("crs") == "EPSG:4326").orderBy("feature_id").limit(120)
     got = {r.feature_id: r.area for r in even_odd_area(layer, "feature_id").collect()}
     for r in layer.collect():
         want = sum(even_odd_brute([[(v.x, v.y) for v in ring] for ring in part]) for part in r.geometry.coords)
