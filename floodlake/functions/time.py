@@ -19,14 +19,33 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _shape_guess(c: Column) -> Column:
+    """The one default layout a text can match, judged from its length and
+    separators (each layout needs a shape no earlier layout accepts)."""
+    n, ch = F.length(c), (lambda pos: F.substring(c, pos, 1))
+    fmt = TIME_FORMATS
+    return F.when((n == 19) & (ch(11) == " "), F.try_to_timestamp(c, F.lit(fmt[0]))) \
+        .when((n >= 21) & (n <= 26) & (ch(11) == " ") & (ch(20) == "."), F.try_to_timestamp(c, F.lit(fmt[1]))) \
+        .when((n == 19) & (ch(11) == "T"), F.try_to_timestamp(c, F.lit(fmt[2]))) \
+        .when((n == 10) & (ch(5) == "-"), F.try_to_timestamp(c, F.lit(fmt[3]))) \
+        .when((n == 16) & (ch(5) == "/"), F.try_to_timestamp(c, F.lit(fmt[4]))) \
+        .when((n >= 8) & (n <= 10) & (ch(5) != "-"), F.try_to_timestamp(c, F.lit(fmt[5])))
+
+
 def parse_timestamp(c: Column | str, formats: Sequence[str] = TIME_FORMATS) -> Column:
     """Lenient parse: the first format that matches the whole text wins.
 
     Text matching no format, impossible dates, empty text and null give null;
     each row is parsed on its own, so mixed layouts in one column are fine.
+    For the default layouts, the text's shape picks the one layout it can match
+    so a typical row is parsed once; texts that fail it still go through the
+    whole list, so the result is the same as trying every layout in order.
     """
     c = _col(c)
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in formats])
+    every = F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in formats])
+    if tuple(formats) != TIME_FORMATS:
+        return every
+    return F.coalesce(_shape_guess(c), every)
 
 
 def parse_date(c: Column | str, formats: Sequence[str] = TIME_FORMATS) -> Column:
