@@ -17,7 +17,6 @@ from floodlake.operators.nearest import nearest_neighbours, pick_nearest
 from floodlake.operators.scaling import minmax_scale, risk_label, seeded_split
 from floodlake.plans.floods import flood_catalog
 from floodlake.plans.weather import weather_feature_rows, weather_obs
-from floodlake.sources.tables import read_table
 
 WEATHER_COLUMNS = ["id", "city", "timestamp", "temperature", "humidity", "precipitation"]
 FEATURES = ["avg_precipitation_7d", "avg_temperature_7d", "avg_humidity_7d", "avg_precipitation_30d"]

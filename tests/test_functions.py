@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from floodlake.functions.text import before_first, recode_default, recode_passthrough, title_case
 from floodlake.functions.time import floor_days_between, from_epoch_ms, parse_timestamp, week_start
