@@ -34,3 +34,20 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite").options(header=True, quote='"', escape='"', nullValue="", emptyValue="",
                                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+
+
+# Positions and names of the columns kept from a headerless, tab-separated
+# gazetteer dump: id, name, latitude, longitude, admin1 code.
+GAZETTEER_COLUMNS = {0: "geonameid", 1: "name", 4: "latitude", 5: "longitude", 10: "admin1_code"}
+
+
+def read_gazetteer_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """A headerless tab-separated gazetteer dump: the id kept as text, name,
+    coordinates as doubles (unparsable values null) and the admin1 code as text,
+    so codes such as '05' keep their leading zero. Quotes are not special."""
+    raw = spark.read.options(sep="\t", quote="", header=False, inferSchema=False, mode="PERMISSIVE").csv(path)
+    cols = []
+    for pos, name in GAZETTEER_COLUMNS.items():
+        c = F.col(f"_c{pos}")
+        cols.append(c.try_cast("double").alias(name) if name in ("latitude", "longitude") else c.alias(name))
+    return raw.select(*cols)

@@ -69,3 +69,24 @@ def test_relative_humidity_fixtures(spark):
     assert got[0] == pytest.approx(74.157277, abs=1e-6)
     assert got[1] == pytest.approx(40.192674, abs=1e-6)
     assert got[2] == 100.0 and got[3] is None and got[4] is None
+
+
+def test_column_helpers(spark):
+    from floodlake.operators.columns import region_filter, select_rename, stamp_constants
+    df = spark.createDataFrame([("2020-01-01", "Abakor", 1), ("2020-01-02", "Unknown", 2), (None, "Elsewhere", 3)],
+                               "Began string, location string, helper int")
+    renamed = select_rename(df, {"Began": "date", "location": "location", "absent": "x"}, drop=["helper"])
+    assert renamed.columns == ["date", "location"]
+    assert region_filter(renamed, "location", ["Abakor"]).count() == 1
+    assert region_filter(renamed, "location", ["Abakor"], keep_unknown=True).count() == 2
+    assert stamp_constants(renamed, {"country": "Talmeria"}).first().country == "Talmeria"
+
+
+def test_gazetteer_tsv_keeps_codes_as_text(spark, scratch):
+    from floodlake.sources.csv import read_gazetteer_tsv
+    # Made-up gazetteer lines for this test.
+    lines = ["101\tAbakor\tAbakor\t\t5.09375\t4.03125\tP\tPPLA\tTM\t\t05",
+             "102\tNowhere\tNowhere\t\tnot-a-number\t4.0\tP\tPPL\tTM\t\t5"]
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(f"{scratch}/gaz")
+    got = [tuple(r) for r in read_gazetteer_tsv(spark, f"{scratch}/gaz").orderBy("geonameid").collect()]
+    assert got == [("101", "Abakor", 5.09375, 4.03125, "05"), ("102", "Nowhere", None, 4.0, "5")]
