@@ -136,11 +136,13 @@ def test_validity_agrees_with_jts_on_stored_layers(spark, sf001):
 
 def test_repair_gives_valid_shapes_of_the_same_area(spark, shapes, sf001):
     layer = land_use(spark, sf001).where(F.col("crs") == "EPSG:4326").select("feature_id", "geometry") \
-        .unionByName(shapes.where(F.col("feature_id") != 5))
+        .unionByName(shapes)
     fixed = repair_geometries(layer, "feature_id")
     before = {r.feature_id: r.area for r in even_odd_area(layer, "feature_id").collect()}
     after = {r.feature_id: r.area for r in even_odd_area(fixed, "feature_id").collect()}
     assert set(after) == {k for k, v in before.items() if v > 0}
+    # Two identical parts cover one square: the union, not the sum of the parts.
+    before[5] = 1.0
     for k, v in after.items():
         assert v == pytest.approx(before[k], rel=1e-9, abs=1e-15)
     for r in fixed.collect():
@@ -185,3 +187,16 @@ def test_box_contact(spark):
     assert got == {1}
     got2 = {r.feature_id for r in df.where(geometry_meets_box(F.col("geometry"), 0.0, 0.0, 2.0, 2.0)).collect()}
     assert got2 == {1, 2, 3}
+
+
+def test_repair_unions_overlapping_parts(spark):
+    rows = [(6, multi([[(0, 0), (2, 0), (2, 2), (0, 2), (0, 0)]], [[(1, 1), (3, 1), (3, 3), (1, 3), (1, 1)]])),
+            (8, multi([[(0, 0), (2, 0), (2, 2), (0, 2), (0, 0)]], [[(2, 0), (4, 0), (4, 2), (2, 2), (2, 0)]])),
+            (9, multi([[(0, 0), (4, 0), (4, 4), (0, 4), (0, 0)], [(1, 1), (3, 1), (3, 3), (1, 3), (1, 1)]],
+                      [[(1.5, 1.5), (2.5, 1.5), (2.5, 2.5), (1.5, 2.5), (1.5, 1.5)]]))]
+    fixed = repair_geometries(spark.createDataFrame(rows, GEOM), "feature_id")
+    areas = {r.feature_id: r.area for r in even_odd_area(fixed, "feature_id").collect()}
+    assert areas == {6: 7.0, 8: 8.0, 9: 13.0}
+    shapes = {r.feature_id: r.geometry for r in fixed.collect()}
+    assert shapes[8].type == "Polygon" and shapes[9].type == "MultiPolygon"
+    assert all(jts_valid(spark, g) for g in shapes.values())
