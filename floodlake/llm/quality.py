@@ -88,7 +88,7 @@ def train(texts: DataFrame, passes: int = PASSES, shards: int = SHARDS) -> Quali
     draws = np.random.default_rng(1)
     model = QualityModel(draws.uniform(-1 / WIDTH, 1 / WIDTH, (BUCKETS, WIDTH)).astype(np.float32),
                          draws.uniform(-1, 1, (2, WIDTH)).astype(np.float32))
-    dealt = frames.saved(texts.select("text", "label").repartition(shards, F.xxhash64("text")), "quality-sample")
+    dealt = frames.saved(texts.select("text", "label"), "quality-sample").coalesce(shards)
     seen = 0
     for number in range(passes):
         rate = RATE * (1 - number / passes)
@@ -111,7 +111,7 @@ def train(texts: DataFrame, passes: int = PASSES, shards: int = SHARDS) -> Quali
                                    "layer": pa.array([trained.layer.tobytes()], pa.binary()), "texts": pa.array([seen])})
 
         rows, layer, seen = np.zeros_like(model.rows), np.zeros_like(model.layer), 0
-        for share in dealt.mapInArrow(one_pass, schema).toLocalIterator():
+        for share in dealt.mapInArrow(one_pass, schema).collect():
             rows += share.texts * np.frombuffer(bytes(share.rows), np.float32).reshape(rows.shape)
             layer += share.texts * np.frombuffer(bytes(share.layer), np.float32).reshape(layer.shape)
             seen += share.texts
