@@ -1,7 +1,7 @@
 """Toxic passages as maximum-scoring segments of a text.
 
 Each word scores its log-odds between toxic and other texts, with a Dirichlet prior in proportion to its
-overall frequency and less two standard errors, so that rare words need evidence. A linear scan finds all
+overall frequency and less some standard errors, so that rare words need evidence. A linear scan finds all
 maximal segments of positive score. Scores of segments in clean text follow an extreme-value law; its fit
 says how unlikely a segment is in a text of given length, and the evidence of the significant ones becomes
 one calibrated probability.
@@ -22,8 +22,9 @@ from floodlake.llm import frames, textbuf
 BUCKETS = 1 << 20
 #: Labelled texts that are learned from, at most.
 TRAINING_TEXTS = 20_000
-#: Total weight of the prior, in words; what each word costs, so that neutral text scores below zero.
-PRIOR_WORDS, COST = 100_000, 0.5
+#: Total weight of the prior, in words; standard errors taken off the log-odds; what each word costs, so
+#: that neutral text scores below zero.
+PRIOR_WORDS, DOUBT, COST = 1_000_000, 3.0, 0.5
 #: The score from which a text counts as toxic.
 THRESHOLD = 0.7
 
@@ -89,7 +90,7 @@ def word_log_odds(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     prior = PRIOR_WORDS * (both + 1e-3) / (both.sum() + 1e-3 * len(both))
     odds = [np.log((y + prior) / (y.sum() + PRIOR_WORDS - y - prior)) for y in (toxic, clean)]
     errors = np.sqrt(1 / (toxic + prior) + 1 / (clean + prior))
-    return (np.clip(odds[0] - odds[1] - 2 * errors, -2.0, 12.0) - COST).astype(np.float32)
+    return (np.clip(odds[0] - odds[1] - DOUBT * errors, -2.0, 12.0) - COST).astype(np.float32)
 
 
 def extreme_value_decay(scores: np.ndarray, weights: np.ndarray) -> float:
