@@ -218,7 +218,7 @@ def encode(documents: DataFrame, rank_file: str) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), pa.array(ids))
             yield pa.record_batch({"doc_id": rows.column("doc_id"), "ids": lists})
 
-    return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return (frames.texts(documents)
             .mapInArrow(encode_batches, "doc_id long, ids array<int>"))
 
 

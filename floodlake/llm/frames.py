@@ -13,12 +13,23 @@ from floodlake.session import fresh_dir
 
 #: Largest id list that is sent to every executor; longer ones are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+#: Bytes of text in one Arrow batch.
+BATCH_BYTES = 4 << 20
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
+def texts(documents: DataFrame) -> DataFrame:
+    """doc_id (long) and text, which Spark from now on hands to Python in batches of a few megabytes.
+
+    By default a batch has 10,000 rows however long they are, and several copies of it exist at once.
+    """
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write a result below the shared folder once and read it from there.
 
@@ -56,8 +67,7 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, max_rows
              .agg(F.min(label).cast("int").alias("label"), F.max(label).cast("int").alias("_other"))
              .where("label = _other").drop("_other"))
     chosen = clean.where(hashed_share(F.col("doc_id"), max_rows, clean.count()))
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return keyed(texts, chosen, max_rows)
+    return keyed(texts(documents), chosen, max_rows)
 
 
 def summed_vectors(partials: DataFrame, dtype: str = "int64", last: int = 16) -> np.ndarray | None:

@@ -162,6 +162,7 @@ def identify(documents: DataFrame, is_training: Column, per_language: int = TEXT
     text does. Equal outputs go to the first language in code-point order. Each input row gives one row.
     Columns: doc_id, lang_pred, score (calibrated probability of the predicted language).
     """
+    texts = frames.texts(documents)
     model = train(documents.where(is_training).select("doc_id", "text", "lang"), per_language)
 
     def predict(batches):
@@ -178,8 +179,7 @@ def identify(documents: DataFrame, is_training: Column, per_language: int = TEXT
             yield pa.record_batch({"doc_id": rows.column("doc_id"), "lang_pred": pa.array(names, pa.string()),
                                    "score": pa.array(scores, pa.float64())})
 
-    return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(predict, "doc_id long, lang_pred string, score double"))
+    return texts.mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

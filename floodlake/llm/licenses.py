@@ -118,7 +118,7 @@ def word_idf(documents: DataFrame, phrases: Iterable[Phrase]) -> np.ndarray:
             total[-1] += len(offsets) - 1
         yield pa.record_batch({"v": pa.array([total.tobytes()], pa.binary())})
 
-    total = frames.summed_vectors(documents.select("text").mapInArrow(count, "v binary"))
+    total = frames.summed_vectors(frames.texts(documents).select("text").mapInArrow(count, "v binary"))
     return np.ones(len(known)) if total is None else np.log((1 + total[-1]) / (1 + total[:-1])) + 1
 
 
@@ -160,7 +160,7 @@ def scan_licenses(documents: DataFrame, phrases: tuple[Phrase, ...] = PHRASES) -
                 "labels": pa.array([",".join(sorted(every)) for _, every in labels], pa.string()),
                 "score": pa.array(score)})
 
-    return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+    return (frames.texts(documents).mapInArrow(
         scan, "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, "
               "labels string, score double"))
 

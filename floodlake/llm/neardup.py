@@ -239,7 +239,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
 
     Columns: doc_id, n_shingles, component_id (smallest doc_id of the group), kept (doc_id = component_id).
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = frames.texts(documents)
     signed = frames.saved(texts.mapInArrow(
         _signatures, "doc_id long, n_shingles long, print_a long, print_b long, signature binary"), "signatures")
     prints = ["n_shingles", "print_a", "print_b"]

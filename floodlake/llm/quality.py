@@ -144,7 +144,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, is_training: Column,
             score = np.where(count > 0, 1 / (1 + np.exp(-total / np.maximum(count, 1))), 0.0)
             yield pa.record_batch({"doc_id": rows.column("doc_id"), "score": pa.array(score)})
 
-    return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return (frames.texts(documents)
             .mapInArrow(predict, "doc_id long, score double")
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
 

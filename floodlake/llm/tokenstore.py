@@ -105,7 +105,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
             yield pa.record_batch({"doc_id": rows.column("doc_id"), "ids": lists})
 
-    (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    (frames.texts(documents)
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .mapInArrow(encode_batches, "doc_id long, ids array<int>")
      .write.option("compression", "zstd").option("orc.stripe.size", STRIPE_BYTES)

@@ -181,7 +181,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, is_training: Column,
             yield pa.record_batch({"doc_id": rows.column("doc_id"), "score": pa.array(model.probability(evidence)),
                                    "passages": pa.array(spans, pa.list_(passage))})
 
-    return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return (frames.texts(documents)
             .mapInArrow(predict, "doc_id long, score double, passages array<struct<first int, end int, score double>>")
             .select("doc_id", "score", (F.col("score") >= threshold).cast("int").alias("predicted"), "passages"))
 
