@@ -28,7 +28,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Distinct pieces, and ids of them, that a Python process remembers before it starts afresh.
 REMEMBERED, REMEMBERED_IDS = 200_000, 2_000_000
 #: Cells of one padded matrix.
-MATRIX_CELLS = 1 << 20
+MATRIX_CELLS = 1 << 18
 _NO_PAIR = np.iinfo(np.int32).max
 
 

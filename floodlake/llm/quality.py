@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from floodlake.llm import frames, textbuf
 
-BUCKETS, WIDTH = 1 << 17, 8
+BUCKETS, WIDTH = 1 << 16, 8
 GRAMS = (3, 4)
 #: Labelled texts that the model is trained on, at most; tasks that train side by side; passes.
 TRAINING_TEXTS, SHARDS, PASSES = 12_000, 6, 3
@@ -61,7 +61,7 @@ def feature_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[list[np.ndar
         if gram in GRAMS:
             at = np.flatnonzero(inner)
             mixed = (total[at] ^ np.uint32(gram)) * np.uint32(0x9E3779B1)
-            found.append((mixed >> np.uint32(15)).astype(np.int64) & (BUCKETS - 1))
+            found.append((mixed >> np.uint32(14)).astype(np.int64) & (BUCKETS - 1))
             starts.append(np.searchsorted(at, offsets))
     return found, starts
 

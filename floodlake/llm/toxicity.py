@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from floodlake.llm import frames, textbuf
 
-BUCKETS = 1 << 20
+BUCKETS = 1 << 19
 #: Labelled texts that are learned from, at most.
 TRAINING_TEXTS = 20_000
 #: Total weight of the prior, in words; standard errors taken off the log-odds; what each word costs, so
