@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodlake import params
+from floodlake.functions.text import recode_passthrough
 from floodlake.functions.time import from_epoch_ms, week_start
 from floodlake.operators.boxes import geometry_meets_box
 from floodlake.operators.dedup import keep_first
@@ -75,11 +76,18 @@ def scene_feature_table(spark: SparkSession, data_dir: str, run_date: str = para
     return refresh_scene_features(spark, data_dir, fresh_dir(spark, "scene_features"), run_date)
 
 
-def scene_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Region by week matrix of scene counts, columns ``images_YYYY-MM-DD``, gaps 0."""
+def scene_pivot(spark: SparkSession, data_dir: str, region_names: dict[str, str] | None = None) -> DataFrame:
+    """Region by week matrix of scene counts, columns ``images_YYYY-MM-DD``, gaps 0.
+
+    ``region_names`` renames regions first, such as cities to their states; counts that then share a
+    region and week are added up.
+    """
     from floodlake.operators.pivots import pivot_wide
     counts = scene_feature_rows(scene_metadata(spark, data_dir)) \
         .withColumn("column", F.concat(F.lit("images_"), F.date_format("week_start_date", "yyyy-MM-dd")))
+    if region_names:
+        counts = counts.withColumn("region", recode_passthrough(F.col("region"), region_names)) \
+            .groupBy("region", "column").agg(F.sum("image_count").alias("image_count"))
     return pivot_wide(counts, "region", "column", "image_count", fill=0)
 
 

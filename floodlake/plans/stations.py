@@ -71,7 +71,7 @@ def stations_with_data(days: DataFrame, first: str = "2014-01-01", last: str = "
         .select("station_id").distinct()
 
 
-def assign_exclusive(candidates: DataFrame, order: str = "geonameid", max_rounds: int = 10_000) -> DataFrame:
+def assign_exclusive(candidates: DataFrame, order: str = "geonameid") -> DataFrame:
     """Sequential exclusive assignment, computed in parallel rounds.
 
     The rule: sites in ``order`` each take their lowest-ranked candidate that no
@@ -85,13 +85,13 @@ def assign_exclusive(candidates: DataFrame, order: str = "geonameid", max_rounds
     spark = candidates.sparkSession
     remaining = candidates.select(order, "station_id", "rank").checkpoint(eager=True)
     fixed = None
-    for _ in range(max_rounds):
-        if remaining.isEmpty():
-            break
+    while not remaining.isEmpty():
         best = keep_first(remaining, [order], ["rank", "station_id"])
         claimant = remaining.groupBy("station_id").agg(F.min(order).alias("_first"))
         now = best.join(claimant, "station_id").where(F.col("_first") == F.col(order)).select(order, "station_id")
         now = now.checkpoint(eager=True)
+        if now.isEmpty():
+            raise RuntimeError(f"no site could be settled; is {order} null or repeated?")
         fixed = now if fixed is None else fixed.unionByName(now)
         done_sites, taken = now.select(order), now.select("station_id")
         remaining = remaining.join(done_sites, order, "left_anti").join(taken, "station_id", "left_anti") \

@@ -151,7 +151,7 @@ def feature_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     from floodlake.plans.scenes import scene_pivot
     samples = training_table(spark, data_dir)
     return lookup_features(samples, [(landuse_pivot(spark, data_dir), "state"),
-                                     (scene_pivot(spark, data_dir), "region")])
+                                     (scene_pivot(spark, data_dir, params.CITY_TO_STATE), "region")])
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, weather: str = "nearest") -> DataFrame:

@@ -11,19 +11,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table with its declared schema.
 
     Catalyst prunes the columns a job does not use and pushes its filters into
-    the Parquet scan (and through the spreading below), so callers select and
-    filter freely after this. A table stored as fewer splits than the cluster
-    has cores (one small file, one row group) would run its first stage in a
-    few tasks; ``spread`` then deals its rows round-robin over all cores. Large
-    tables already have many splits and are read as they are.
+    the Parquet scan, so callers select and filter freely after this.
     """
-    df = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def stream_table(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the files of one landed table, stored as a folder or as a single file."""
+    schema = TABLES[name]
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    folder, own_name = source.rstrip("/").rsplit("/", 1)
+    files = spark.read.schema(schema).parquet(source).inputFiles()
+    if len(files) == 1 and files[0].rsplit("/", 1)[1] == own_name:
+        # A stream watches folders: take the file's own, filtered to its name.
+        return reader.option("pathGlobFilter", own_name).parquet(folder)
+    return reader.parquet(source)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from floodlake.schemas import TABLES
 from floodlake.sources.store import VersionedTable
+from floodlake.sources.tables import stream_table
 
 COUNTS = T.StructType([T.StructField("region", T.StringType()), T.StructField("week_start_date", T.DateType()),
                        T.StructField("image_count", T.LongType())])
@@ -23,14 +24,7 @@ KEYS = ("region", "week_start_date")
 
 
 def scene_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(TABLES["scene_metadata"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if source.endswith(".parquet"):
-        # A single landed file: watch its folder, filtered to that file name.
-        folder, name = source.rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(source)
+    return stream_table(spark, source, "scene_metadata", max_files_per_trigger)
 
 
 def weekly_stream_counts(scenes: DataFrame, watermark: str = "14 days") -> DataFrame:
