@@ -22,9 +22,9 @@ from floodlake.llm import frames, textbuf
 BUCKETS = 1 << 19
 #: Labelled texts that are learned from, at most.
 TRAINING_TEXTS = 20_000
-#: Total weight of the prior, in words; standard errors taken off the log-odds; what each word costs, so
+#: Weight of the prior against all counts; standard errors taken off the log-odds; what each word costs, so
 #: that neutral text scores below zero.
-PRIOR_WORDS, DOUBT, COST = 1_000_000, 3.0, 0.5
+PRIOR_SHARE, DOUBT, COST = 0.3, 2.5, 0.5
 #: The score from which a text counts as toxic.
 THRESHOLD = 0.7
 
@@ -87,8 +87,8 @@ def _label_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def word_log_odds(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Score of each bucket from its counts in clean and in toxic texts."""
     both = (clean + toxic).astype(np.float64)
-    prior = PRIOR_WORDS * (both + 1e-3) / (both.sum() + 1e-3 * len(both))
-    odds = [np.log((y + prior) / (y.sum() + PRIOR_WORDS - y - prior)) for y in (toxic, clean)]
+    prior = PRIOR_SHARE * (both + 1e-3)
+    odds = [np.log((y + prior) / (y.sum() + prior.sum() - y - prior)) for y in (toxic, clean)]
     errors = np.sqrt(1 / (toxic + prior) + 1 / (clean + prior))
     return (np.clip(odds[0] - odds[1] - DOUBT * errors, -2.0, 12.0) - COST).astype(np.float32)
 
