@@ -16,42 +16,44 @@ from floodlake.llm import frames, vectors
 
 SCALE = 1024
 #: Shares of the lists after which the bounds are compared.
-DEPTHS = (1 / 8, 1 / 4, 1 / 2, 1.0)
+DEPTHS = (1 / 4, 1.0)
 #: Candidates, as a multiple of k, that may be left when reading stops.
 LEFT_OVER = 8
 
 
 class SortedLists:
-    """One list per dimension over a block of integer vectors."""
+    """One list per dimension over a block of integer vectors, readable from either end."""
 
     def __init__(self, rows: np.ndarray):
         self.rows = rows
-        self.order = np.argsort(rows.T, axis=1, kind="stable")
-        self.values = np.take_along_axis(rows.T, self.order, axis=1)
+        order = np.argsort(rows.T, axis=1, kind="stable")
+        values = np.take_along_axis(rows.T, order, axis=1).astype(float)
+        self.order = np.stack([order, order[:, ::-1]])
+        self.values = np.stack([values, values[:, ::-1]])
 
     def candidates(self, query: np.ndarray, k: int) -> np.ndarray:
         """Positions that may be among the k best; everything else provably is not."""
-        count, rising = len(self.rows), query >= 0
+        count, end, lists = len(self.rows), (query >= 0).astype(int), np.arange(len(query))
         if count <= LEFT_OVER * k:
             return np.arange(count)
-        order = np.where(rising[:, None], self.order[:, ::-1], self.order)
-        adds = np.where(rising[:, None], self.values[:, ::-1], self.values) * query[:, None]
-        least = adds[:, -1].astype(float)
+        least = self.values[end, lists, -1] * query
         known, floor, read = np.zeros(count), np.full(count, least.sum()), 0
         for depth in DEPTHS:
             until = max(read + 1, int(count * depth))
-            at = order[:, read:until].ravel()
-            known += np.bincount(at, adds[:, read:until].ravel(), count)
+            at = self.order[end, lists, read:until].ravel()
+            known += np.bincount(at, (self.values[end, lists, read:until] * query[:, None]).ravel(), count)
+            if until >= count:  # all is read, and what is known are the final scores
+                return np.flatnonzero(known >= np.partition(known, count - k)[count - k])
             floor -= np.bincount(at, np.repeat(least, until - read), count)
-            last = adds[:, until - 1].astype(float)
-            seen = order[:, :until].ravel()
+            last = self.values[end, lists, until - 1] * query
+            seen = self.order[end, lists, :until].ravel() if read else at
             ceiling = last.sum() - np.bincount(seen, np.repeat(last, until), count)
             bar = np.partition(known + floor, count - k)[count - k]
             possible = np.flatnonzero(known + ceiling >= bar)
             if len(possible) <= LEFT_OVER * k:
-                break
+                return possible
             read = until
-        return possible
+        return np.arange(count)
 
 
 def _best(k: int):
