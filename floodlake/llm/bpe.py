@@ -26,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Distinct pieces, and ids of them, that a Python process remembers before it starts afresh.
-REMEMBERED, REMEMBERED_IDS = 200_000, 2_000_000
+REMEMBERED, REMEMBERED_IDS = 120_000, 2_000_000
 #: Cells of one padded matrix.
 MATRIX_CELLS = 1 << 18
 _NO_PAIR = np.iinfo(np.int32).max

@@ -7,6 +7,7 @@ bytes. Classes hold either all or none of the bytes from 0x80 up, which keeps ch
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -61,6 +62,14 @@ def _power_table(base: int, size: int) -> np.ndarray:
     return table
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; the Python process goes on to other tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut batches into runs of rows with at most `limit` bytes of text (or one longer row).
@@ -80,7 +89,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             yield (batch.slice(first, last - first), data[offsets[first]:offsets[last]],
                    offsets[first:last + 1] - offsets[first])
             first = last
-    pa.default_memory_pool().release_unused()  # the process goes on to other tasks
+    release_memory()
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, flags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
