@@ -53,12 +53,12 @@ class PrefixForest:
         counts = (ranges[:, 1] - ranges[:, 0]).sum(axis=1)
         scored = 0
         for length in range(BITS, -1, -1):
-            if length and counts[length] <= max(k, 1.5 * scored):
+            if length and counts[length] <= max(k, 2 * scored):
                 continue  # hardly anything new on this level
             scored = counts[length]
-            at = np.unique(np.concatenate([self.order[t, a:z] for t, (a, z) in enumerate(ranges[length].T)]))
-            new = at[~met[at]]
-            met[new] = True
+            before = met.copy()
+            met[np.concatenate([self.order[t, a:z] for t, (a, z) in enumerate(ranges[length].T.tolist())])] = True
+            new = np.flatnonzero(met & ~before)
             cosines[new] = self.units[new] @ unit
             if own >= 0:
                 cosines[own] = -2.0
