@@ -29,6 +29,7 @@ def pivot_wide(df: DataFrame, index: str, columns: str, values: str, fill=0, str
         cells = cells.withColumn(values, F.when(F.col("_n") > 1, F.raise_error(F.concat(
             F.lit("repeated pivot key: "), F.col(index).cast("string"), F.lit(" / "),
             F.col(columns).cast("string")))).otherwise(F.col(values)))
+    cells = cells.checkpoint(eager=True)  # read for the column names and again for the pivot
     names = sorted(r[0] for r in cells.select(columns).where(F.col(columns).isNotNull()).distinct().collect())
     wide = cells.where(F.col(columns).isNotNull()).groupBy(index).pivot(columns, names).agg(F.first(values))
     if fill is not None and names:

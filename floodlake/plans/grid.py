@@ -52,9 +52,7 @@ def grid_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long-form grid as one row per cell and time with tp, t2m and d2m."""
     grid = reanalysis(spark, data_dir)
     require_variables(grid)
-    cells = grid.select(*CELL).distinct()
-    values = cell_variables(grid.where(F.col("variable").isin(*GRID_VARIABLES)))
-    return cells.join(values, CELL, "left").select(*CELL, *GRID_VARIABLES)
+    return cell_variables(grid).select(*CELL, *GRID_VARIABLES)
 
 
 def relative_humidity_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,17 +87,27 @@ def nearest_cells(site_rows: DataFrame, grid: DataFrame, width: float = 1.0) ->
     return with_lat.join(lon_pick, ["grid_latitude", "site_longitude"], "left")
 
 
+def site_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites with their grid cells; the grid is read once for its distinct positions."""
+    lattice = reanalysis(spark, data_dir).select("latitude", "longitude").distinct().checkpoint(eager=True)
+    return nearest_cells(sites(spark, data_dir), lattice)
+
+
 def nearest_grid_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's nearest grid cell, chosen axis by axis."""
-    cells = nearest_cells(sites(spark, data_dir), reanalysis(spark, data_dir))
+    cells = site_cells(spark, data_dir)
     return cells.select("site", "site_latitude", "site_longitude", "grid_latitude", "grid_longitude")
 
 
 def site_grid_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's grid variables on valid time (raw units)."""
-    grid = reanalysis(spark, data_dir)
-    cells = nearest_cells(sites(spark, data_dir), grid).select("site", "grid_latitude", "grid_longitude")
-    values = cell_variables(grid.where(F.col("variable").isin(*GRID_VARIABLES)))
+    """Each site's grid variables on valid time (raw units).
+
+    Only rows of the sites' cells are aggregated; the rest of the grid is dropped right after the scan.
+    """
+    cells = site_cells(spark, data_dir).select("site", "grid_latitude", "grid_longitude").checkpoint(eager=True)
+    wanted = cells.select(F.col("grid_latitude").alias("latitude"), F.col("grid_longitude").alias("longitude"))
+    grid = reanalysis(spark, data_dir).where(F.col("variable").isin(*GRID_VARIABLES))
+    values = cell_variables(grid.join(wanted, ["latitude", "longitude"], "left_semi"))
     joined = values.join(cells, (values["latitude"] == cells["grid_latitude"])
                          & (values["longitude"] == cells["grid_longitude"]), "inner")
     return joined.select("site", "valid_time", *GRID_VARIABLES)

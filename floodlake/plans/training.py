@@ -32,8 +32,11 @@ def daily_weather(obs: DataFrame, city_map: dict) -> DataFrame:
 
 def event_weather_rows(floods: DataFrame, obs: DataFrame, start: str = params.TRAINING_START,
                        city_map: dict | None = None) -> DataFrame:
-    """Floods since ``start`` left-joined to same-state, same-day observations."""
-    events = floods.where(F.col("date") >= F.lit(start).cast("date"))
+    """Floods since ``start`` left-joined to same-state, same-day observations.
+
+    The join reads the floods twice, so they are checkpointed once.
+    """
+    events = floods.where(F.col("date") >= F.lit(start).cast("date")).checkpoint(eager=True)
     weather = daily_weather(obs, params.CITY_TO_STATE if city_map is None else city_map)
     joined = left_join_skew_safe(events, weather, [("location", "city"), ("date", "timestamp")])
     return joined.select("date", "country", "location", "severity", *WEATHER_COLUMNS)
@@ -107,12 +110,14 @@ def nearest_windows(samples: DataFrame, windows: DataFrame, bucket_days: int = 6
 
 
 def catalog_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flood_catalog(spark, data_dir).withColumn("site", F.lower("location"))
+    """Catalog events with their site, checkpointed because the nearest-window join reads them twice."""
+    return flood_catalog(spark, data_dir).withColumn("site", F.lower("location")).checkpoint(eager=True)
 
 
 def nearest_date_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalog event with its site's weather window closest in start date."""
-    joined = nearest_windows(catalog_samples(spark, data_dir), weather_feature_rows(spark, data_dir))
+    windows = weather_feature_rows(spark, data_dir).checkpoint(eager=True)
+    joined = nearest_windows(catalog_samples(spark, data_dir), windows)
     return joined.select("date", "location", "window_start_date", *FEATURES)
 
 
@@ -158,13 +163,13 @@ def feature_matrix(spark: SparkSession, data_dir: str, weather: str = "nearest")
     """Train and test samples with land-use areas, weekly scene counts and weather
     window features (nearest window, then the site mean; ``weather='site_mean'``
     uses the site mean only). Remaining numeric gaps become 0; text stays.
-    The weekly windows feed two joins, so they are checkpointed once."""
+    Weekly windows and samples feed two joins each, so they are checkpointed once."""
     windows = weather_feature_rows(spark, data_dir).checkpoint(eager=True)
     wide = feature_lookup_join(spark, data_dir).drop("city").withColumn("site", F.lower("location"))
     if weather == "site_mean":
         with_weather = wide.withColumns({f: F.lit(None).cast("double") for f in FEATURES})
     else:
-        with_weather = nearest_windows(wide, windows).drop("window_start_date")
+        with_weather = nearest_windows(wide.checkpoint(eager=True), windows).drop("window_start_date")
     filled = fill_from_site_means(with_weather, windows).drop("site")
     numeric = [f.name for f in filled.schema.fields
                if f.dataType.typeName() in ("double", "long", "integer", "float")]

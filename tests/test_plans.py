@@ -31,6 +31,18 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
     assert "ReadSchema: struct<station_id:string,date:date,tavg:double,prcp:double,rhum:double>" in text
 
 
+def test_site_cells_are_picked_before_the_grid_is_aggregated(spark, sf0001):
+    text = plan_text(grid.grid_align_join(spark, sf0001))
+    # plans print the last step first, so what comes later in the text runs earlier
+    assert text.index("HashAggregate") < text.index("LeftSemi") < text.index("FileScan parquet")
+    assert text.count("FileScan parquet") == 1
+
+
+def test_shared_inputs_are_read_once(spark, sf0001):
+    assert plan_text(training.event_weather_join(spark, sf0001)).count("FileScan parquet") <= 2
+    assert "FileScan parquet" not in plan_text(training.nearest_date_join(spark, sf0001))
+
+
 def test_anchored_windows_pre_aggregate_before_the_shuffle(spark, sf0001):
     text = plan_text(weather.anchored_window_means(spark, sf0001))
     assert "partial_sum" in text or "partial_count" in text

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -10,8 +12,7 @@ from floodlake.plans.scenes import weekly_counts
 from floodlake.plans.weather import weather_features
 from floodlake.schemas import TABLES
 from floodlake.sources.csv import read_csv, write_csv
-from floodlake.sources.geojson import features, read_collection_lines, read_documents, rejected_documents, \
-    write_layers
+from floodlake.sources.geojson import read_documents, read_layers, rejected_documents, write_layers
 from floodlake.sources.payloads import flatten_payloads
 from floodlake.sources.store import VersionedTable, update_rows
 from floodlake.sources.tables import read_table
@@ -51,15 +52,33 @@ def test_csv_round_trip_keeps_spaces_and_quarantines(spark, scratch):
 
 def test_geojson_layers_round_trip(spark, sf0001, scratch):
     layer = read_table(spark, sf0001, "land_use")
-    write_layers(layer, f"{scratch}/layers", "layer", ["feature_id", "osm_id", "landuse"], crs_col="crs",
-                 max_features=7)
-    back = features(read_collection_lines(spark, f"{scratch}/layers"))
+    write_layers(layer, f"{scratch}/layers", "layer", ["feature_id", "osm_id", "landuse"], crs_col="crs")
+    back = read_layers(spark, f"{scratch}/layers")
     props = F.col("properties")
     back = back.select(props["feature_id"].cast("bigint").alias("feature_id"), F.col("layer"),
                        props["osm_id"].alias("osm_id"), props["landuse"].alias("landuse"), "crs", "geometry")
     assert back.exceptAll(layer).count() == 0 and layer.exceptAll(back).count() == 0
 
 
+def test_files_of_a_layer_join_to_one_collection(spark, scratch):
+    layer = spark.range(400).select(
+        F.when(F.col("id") % 10 > 0, "large").when(F.col("id") > 0, "small").alias("layer"), F.col("id"),
+        F.lit(None).cast(TABLES["land_use"]["geometry"].dataType).alias("geometry")).repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        counts = write_layers(layer, f"{scratch}/parts", "layer", ["id"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert rows(counts.na.fill("none")) == [("large", 360), ("none", 1), ("small", 39)]
+    seen = []
+    for folder in Path(f"{scratch}/parts".removeprefix("file:")).glob("layer=*"):
+        files = sorted(folder.glob("part-*"))
+        assert folder.name != "layer=large" or len(files) > 1
+        collection = json.loads("".join(f.read_text() for f in files))
+        seen += [f["properties"]["id"] for f in collection["features"]]
+    assert sorted(seen) == list(range(400))
+
+
 def test_geojson_rejects_bad_documents(spark, scratch):
     # Deliberately broken documents, made up for this test.
     docs = {"ok.geojson": '{"type":"FeatureCollection","features":[]}', "bad.geojson": '{"type": ',
