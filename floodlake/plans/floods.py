@@ -101,16 +101,20 @@ def archive_severity_name(c: str = "severity") -> F.Column:
         F.coalesce(F.try_element_at(mapping, F.col(c)), decimal_text(c)))
 
 
-def archive_flood_rows(spark: SparkSession, data_dir: str, pattern: str = params.COUNTRY_PATTERN,
-                       targets: Sequence[str] = params.TARGET_STATES, band: float = DEFAULT_BAND) -> DataFrame:
-    """Archive floods in the target states, keeping register_no for later merges."""
-    audit = audit_rows(spark, data_dir, pattern, band)
+def floods_from_audit(audit: DataFrame, targets: Sequence[str] = params.TARGET_STATES) -> DataFrame:
+    """The audited rows that lie in the target states, with dates and named severities."""
     rows = audit.select("register_no", parse_date("began").alias("date"), "country",
                         F.coalesce("name_1", F.lit(UNKNOWN)).alias("location"),
                         archive_severity_name("severity").alias("severity"))
     return rows.where(F.col("location").isin(list(targets)))
 
 
+def archive_flood_rows(spark: SparkSession, data_dir: str, pattern: str = params.COUNTRY_PATTERN,
+                       targets: Sequence[str] = params.TARGET_STATES, band: float = DEFAULT_BAND) -> DataFrame:
+    """Archive floods in the target states, keeping register_no for later merges."""
+    return floods_from_audit(audit_rows(spark, data_dir, pattern, band), targets)
+
+
 def archive_floods(spark: SparkSession, data_dir: str, pattern: str = params.COUNTRY_PATTERN,
                    targets: Sequence[str] = params.TARGET_STATES) -> DataFrame:
     """Archive flood records of the country placed in the target states, severity named."""
