@@ -130,6 +130,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, is_training: Column,
     gives one row; other columns are ignored. Columns: doc_id, score, predicted (1 from `threshold` up).
     """
     model = train(frames.labelled_texts(documents, labels.where(is_training), "quality", max_texts))
+    textbuf.release_memory()  # training also took memory of the process that plans the job
     outputs = None if model is None else model.bucket_outputs().astype(np.float64)
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

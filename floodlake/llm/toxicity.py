@@ -166,6 +166,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, is_training: Column,
     predicted (1 from `threshold` up), passages (first word, end word and score of each significant one).
     """
     model = train(frames.labelled_texts(documents, labels.where(is_training), "toxic", max_texts))
+    textbuf.release_memory()  # training also took memory of the process that plans the job
     passage = pa.struct([("first", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
