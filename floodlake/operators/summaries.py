@@ -1,12 +1,15 @@
-"""Column summaries: describe-style statistics and approximate quartiles."""
+"""Column summaries: describe-style statistics with exact quartiles, and approximate quartiles."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floodlake.operators.ordering import number_rows
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -14,26 +17,44 @@ def _stack(row_exprs: list[str], columns: str) -> str:
     return f"stack({len(row_exprs)}, {', '.join(row_exprs)}) as ({columns})"
 
 
-def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """count, mean, std (n − 1), min, p25/p50/p75 (linear interpolation), max.
+def exact_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Quartiles of each column, interpolated between the two nearest ranks; null for a column without values.
 
-    One pass over the data. The exact percentile keeps a map of distinct value
-    counts per column, partially aggregated in every task, so its memory grows
-    with the number of distinct values and not with the rows.
+    Values are range-partitioned and numbered, and the few ranks needed are picked by number, so no task
+    holds a whole column. Columns: measure, p25, p50, p75.
     """
+    long = df.selectExpr(_stack([f"'{c}', CAST(`{c}` AS DOUBLE)" for c in columns], "measure, value"))
+    numbered = number_rows(long.where(F.col("value").isNotNull()), ["value"], group=["measure"], name="rank")
+    sizes = df.agg(*[F.count(c).alias(c) for c in columns]) \
+        .selectExpr(_stack([f"'{c}', `{c}`" for c in columns], "measure, n"))
+    joined = sizes.join(numbered, "measure", "left")
+    picks = []
+    for q in QUARTILES:
+        place = (F.col("n") - 1) * q
+        low, part = F.floor(place) + 1, place - F.floor(place)
+        picks.append((low, part))
+    wanted = [F.col("rank") == low for low, _ in picks] + [F.col("rank") == low + 1 for low, _ in picks]
+    near = joined.where(F.col("rank").isNull() | reduce(lambda a, b: a | b, wanted))
+    aggs = []
+    for name, (low, part) in zip(("p25", "p50", "p75"), picks):
+        below, above = (F.max(F.when(F.col("rank") == low + step, F.col("value"))) for step in (0, 1))
+        share = F.max(part)
+        aggs.append(F.when(share > 0, below * (1 - share) + above * share).otherwise(below).alias(name))
+    return near.groupBy("measure").agg(*aggs)
+
+
+def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """count, mean, std (n − 1), min, p25/p50/p75 (linear interpolation), max of each column."""
     aggs = []
     for c in columns:
         aggs += [F.count(c).alias(f"{c}__count"), F.avg(c).alias(f"{c}__mean"),
                  F.stddev_samp(c).alias(f"{c}__std"), F.min(c).alias(f"{c}__min"),
-                 F.max(c).alias(f"{c}__max"),
-                 F.percentile(F.col(c), list(QUARTILES)).alias(f"{c}__q")]
-    wide = df.agg(*aggs)
-    rows = [f"'{c}', `{c}__count`, `{c}__mean`, `{c}__std`, `{c}__min`, `{c}__q`[0], `{c}__q`[1], "
-            f"`{c}__q`[2], `{c}__max`" for c in columns]
-    out = wide.selectExpr(_stack(rows, "measure, count, mean, std, min, p25, p50, p75, max"))
-    return out.select("measure", F.col("count").cast("bigint"), *[F.col(c).cast("double") for c in
-                                                                   ("mean", "std", "min", "p25", "p50", "p75",
-                                                                    "max")])
+                 F.max(c).alias(f"{c}__max")]
+    rows = [f"'{c}', `{c}__count`, `{c}__mean`, `{c}__std`, `{c}__min`, `{c}__max`" for c in columns]
+    out = df.agg(*aggs).selectExpr(_stack(rows, "measure, count, mean, std, min, max"))
+    return out.join(exact_quartiles(df, columns), "measure") \
+        .select("measure", F.col("count").cast("bigint"),
+                *[F.col(c).cast("double") for c in ("mean", "std", "min", "p25", "p50", "p75", "max")])
 
 
 def approx_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int = 10000) -> DataFrame:

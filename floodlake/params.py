@@ -34,6 +34,9 @@ CATALOG_SEVERITY = {"Low": "Low", "Medium": "Medium", "High": "High", "Unknown":
 STUDY_YEARS = (2014, 2023)
 TRAINING_START = "2014-01-01"
 
+# First and last day of the daily risk panel.
+PANEL_DAYS = ("2014-01-01", "2023-12-31")
+
 # Weather imputation constants for the training table.
 IMPUTE = {"temperature": 25.0, "humidity": 80.0, "precipitation": 0.0}
 
@@ -46,6 +49,9 @@ LONG_WINDOW_DAYS = 30
 
 RUN_DATE = "2024-10-01"
 
+# Run dates of the logged scene searches; the last one was run twice.
+SCENE_SEARCH_DATES = ("2024-09-09", "2024-09-16", "2024-09-23", "2024-09-30", "2024-09-30")
+
 # Station search around each site.
 STATION_CANDIDATES = 10
 STATION_RADIUS_KM = 50.0

@@ -22,22 +22,22 @@ def export_records(df: DataFrame, out_dir: str) -> None:
     dated.write.option("ignoreNullFields", "false").json(out_dir)
 
 
-def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the weekly weather feature table as JSON records and read them back."""
-    from floodlake.plans.weather import weather_feature_rows
-    out = fresh_dir(spark, "dashboard_weather")
-    export_records(weather_feature_rows(spark, data_dir).drop("feature_date"), out)
-    return spark.read.schema(WEATHER_EXPORT).json(out)
+def export_tables(weather_features: DataFrame, areas: DataFrame, scene_counts: DataFrame, out_dir: str) -> None:
+    """Export weather features, land-use areas and weekly scene counts below a new folder."""
+    export_records(weather_features.drop("feature_date"), f"{out_dir}/weather")
+    export_records(areas, f"{out_dir}/socioeconomic")
+    export_records(scene_counts.drop("feature_date"), f"{out_dir}/scenes")
 
 
-def export_all(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Export the weather features, land-use areas and weekly scene counts."""
+def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the dashboard's three tables as JSON records and read the weather features back."""
     from floodlake.plans.landuse import landuse_features
     from floodlake.plans.scenes import scene_feature_rows, scene_metadata
     from floodlake.plans.weather import weather_feature_rows
-    export_records(weather_feature_rows(spark, data_dir).drop("feature_date"), f"{out_dir}/weather")
-    export_records(landuse_features(spark, data_dir), f"{out_dir}/socioeconomic")
-    export_records(scene_feature_rows(scene_metadata(spark, data_dir)).drop("feature_date"), f"{out_dir}/scenes")
+    out = fresh_dir(spark, "dashboard")
+    export_tables(weather_feature_rows(spark, data_dir), landuse_features(spark, data_dir),
+                  scene_feature_rows(scene_metadata(spark, data_dir)), out)
+    return spark.read.schema(WEATHER_EXPORT).json(f"{out}/weather")
 
 
 def series(df: DataFrame, key: str, region: str, x: str, y: str, drop_zero: bool = False) -> DataFrame:

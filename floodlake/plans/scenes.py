@@ -181,6 +181,20 @@ def log_scene_search(spark: SparkSession, data_dir: str, log_root: str, run_date
     return AppendLog(spark, log_root, TABLES["scene_metadata"]).append(found)
 
 
+def scene_search_log(spark: SparkSession, data_dir: str,
+                     run_dates: Sequence[str] = params.SCENE_SEARCH_DATES) -> DataFrame:
+    """The landed scene metadata with the rows of one search for each run date appended.
+
+    Nothing is merged: a scene found again has one more row, so the order of the searches doesn't matter.
+    """
+    root = fresh_dir(spark, "scene_metadata_log")
+    log = AppendLog(spark, root, TABLES["scene_metadata"])
+    log.append(scene_metadata(spark, data_dir))
+    for run_date in run_dates:
+        log_scene_search(spark, data_dir, root, run_date)
+    return log.read()
+
+
 # ---------------------------------------------------------------- reference SQL
 
 FROM_EPOCH_MS_SQL = """

@@ -8,9 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodlake.plans import floods, grid, landuse, observations, stations, training
+from floodlake.plans import floods, grid, landuse, observations, risk, scenes, stations, training
+from floodlake.schemas import TABLES
 from floodlake.session import fresh_dir
 from floodlake.sources.csv import write_csv
+from floodlake.sources.store import AppendLog
 
 
 def store_table(rows: DataFrame, name: str) -> DataFrame:
@@ -71,6 +73,24 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+def daily_risk_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily risk panel, with a table of its rows per label."""
+    rows = store_table(risk.daily_risk_panel(spark, data_dir), "daily_risk_panel")
+    store_table(rows.groupBy("flood_risk").agg(F.count(F.lit(1)).alias("rows")), "daily_risk_panel_balance")
+    return rows
+
+
+def scene_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The found scenes, appended to a scene metadata log."""
+    found = scenes.scene_search(spark, data_dir)
+    return AppendLog(spark, fresh_dir(spark, "scene_search"), TABLES["scene_metadata"]).append(found)
+
+
+def landuse_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The socioeconomic table of land-use areas."""
+    return landuse.refresh_socioeconomic(spark, data_dir, fresh_dir(spark, "socioeconomic"))
+
+
 def grid_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weather table of the sites' grid cells."""
     return store_table(grid.grid_weather(spark, data_dir), "grid_weather")

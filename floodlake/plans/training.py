@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from floodlake import params
 from floodlake.functions.text import recode_passthrough
-from floodlake.functions.time import parse_timestamp
 from floodlake.operators.dedup import keep_first
 from floodlake.operators.joins import left_join_skew_safe
 from floodlake.operators.nearest import nearest_neighbours, pick_nearest
 from floodlake.operators.scaling import minmax_scale, risk_label, seeded_split
 from floodlake.plans.floods import flood_catalog
-from floodlake.plans.weather import weather_feature_rows, weather_obs
+from floodlake.plans.weather import observed_at, weather_feature_rows, weather_obs
 
 WEATHER_COLUMNS = ["id", "city", "timestamp", "temperature", "humidity", "precipitation"]
 FEATURES = ["avg_precipitation_7d", "avg_temperature_7d", "avg_humidity_7d", "avg_precipitation_30d"]
@@ -26,7 +25,7 @@ TRAINING_COLUMNS = ["date", "country", "location", "severity", *WEATHER_COLUMNS,
 def daily_weather(obs: DataFrame, city_map: dict) -> DataFrame:
     """Observations with the city renamed to its state and the parsed calendar day."""
     return obs.select("id", recode_passthrough("city", city_map).alias("city"),
-                      F.to_date(parse_timestamp("timestamp")).alias("timestamp"),
+                      F.to_date(observed_at(obs)).alias("timestamp"),
                       "temperature", "humidity", "precipitation")
 
 

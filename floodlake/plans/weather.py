@@ -7,7 +7,7 @@ feature table current with keyed upserts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,8 +28,13 @@ def weather_obs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "weather_obs")
 
 
+def observed_at(obs: DataFrame, column: str = "timestamp") -> Column:
+    """When a row was observed: time text is parsed, a real timestamp is taken as it is."""
+    return parse_timestamp(column) if isinstance(obs.schema[column].dataType, T.StringType) else F.col(column)
+
+
 def with_parsed_time(obs: DataFrame, text: str = "timestamp", out: str = "ts") -> DataFrame:
-    return obs.withColumn(out, parse_timestamp(text))
+    return obs.withColumn(out, observed_at(obs, text))
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""CSV files with a header: declared-schema reads with a quarantine, and writes."""
+"""CSV files: declared-schema reads with a quarantine, and writes."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ CORRUPT = "_corrupt_record"
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True,
-             sep: str = ",", quote: str = '"') -> tuple[DataFrame, DataFrame]:
+             sep: str = ",", quote: str = '"', header: bool = True) -> tuple[DataFrame, DataFrame]:
     """Rows that fit ``schema``, and the quarantined lines that do not, with their raw text.
 
     Empty fields are null; leading and trailing spaces inside fields are kept.
@@ -19,7 +19,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: b
     """
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
     raw = spark.read.schema(with_corrupt).options(
-        header=True, sep=sep, quote=quote, escape=quote, multiLine=multi_line, mode="PERMISSIVE",
+        header=header, sep=sep, quote=quote, escape=quote, multiLine=multi_line, mode="PERMISSIVE",
         columnNameOfCorruptRecord=CORRUPT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
         nullValue="", emptyValue="").csv(path)
     raw = raw.checkpoint(eager=True)
@@ -29,11 +29,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: b
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite a CSV with a header; nulls and empty texts are empty fields,
+    """Write a new CSV folder with a header; a path that exists is an error. Nulls and empty texts are empty fields,
     spaces are kept, and quotes inside fields are doubled."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(header=True, quote='"', escape='"', nullValue="", emptyValue="",
-                                        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    out.write.options(header=True, quote='"', escape='"', nullValue="", emptyValue="",
+                      ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 
 # Positions and names of the columns kept from a headerless, tab-separated

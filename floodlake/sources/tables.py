@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from floodlake.schemas import TABLES
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str | Mapping[str, str], name: str) -> str:
+    """Where a table lies: in a folder of ``<table>.parquet``, or at its own path in a mapping of table names."""
+    if isinstance(data_dir, Mapping):
+        return data_dir[name]
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str | Mapping[str, str], name: str) -> DataFrame:
     """Read one stored table with its declared schema.
 
     Catalyst prunes the columns a job does not use and pushes its filters into

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import compare, duckdb_over
-from floodlake.plans import dashboard, floods, grid, scenes, stations, weather
+from floodlake.plans import dashboard, floods, grid, risk, scenes, stations, weather
 
 CASES = [
     (weather.parse_timestamps, weather.PARSE_TIMESTAMP_SQL),
@@ -39,6 +39,7 @@ CASES = [
     (floods.dedup_keep_first, floods.DEDUP_KEEP_FIRST_SQL),
     (floods.flood_catalog, floods.FLOOD_CATALOG_SQL),
     (floods.priority_merge, floods.PRIORITY_MERGE_SQL),
+    (risk.daily_risk_panel, risk.DAILY_RISK_PANEL_SQL),
     (floods.value_counts, floods.VALUE_COUNTS_SQL),
     (floods.events_per_year, floods.EVENTS_PER_YEAR_SQL),
     (floods.flood_counts_by_state_year, floods.FLOOD_COUNTS_BY_STATE_YEAR_SQL),
