@@ -71,7 +71,10 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, max_rows
 
 
 def summed_vectors(partials: DataFrame, dtype: str = "int64", last: int = 16) -> np.ndarray | None:
-    """Add up vectors that tasks return as rows of one binary column `v`; tasks add first, the driver the `last` few."""
+    """Add up vectors that tasks return as rows of one binary column `v`.
+
+    `last` tasks add first, then one task adds their sums, row by row, so that one vector reaches the driver.
+    """
     def add(batches):
         total = None
         for batch in batches:
@@ -81,8 +84,9 @@ def summed_vectors(partials: DataFrame, dtype: str = "int64", last: int = 16) ->
         if total is not None:
             yield pa.record_batch({"v": pa.array([total.tobytes()], pa.binary())})
 
-    rows = partials.repartition(last).mapInArrow(add, "v binary").collect()
-    return sum(np.frombuffer(bytes(r.v), dtype=dtype) for r in rows) if rows else None
+    sums = partials.repartition(last).mapInArrow(add, "v binary")
+    total = sums.repartition(1).mapInArrow(add, "v binary").first()
+    return np.frombuffer(bytes(total.v), dtype=dtype) if total else None
 
 
 def _stars(edges: DataFrame, larger: bool) -> DataFrame:
