@@ -103,6 +103,13 @@ def _stars(edges: DataFrame, larger: bool) -> DataFrame:
             .union(smallest.select("a", F.col("m").alias("b"))).where("a != b").distinct())
 
 
+def _is_settled(edges: DataFrame) -> bool:
+    """True when every node points at one smaller node that points nowhere itself."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("out")).union(edges.select("b", F.lit(0)))
+    return ends.groupBy("node").agg(F.sum("out").alias("n"), F.min("out").alias("least")) \
+        .where("n > 1 OR (n = 1 AND least = 0)").count() == 0
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest reachable node of every node that has an edge.
 
@@ -110,13 +117,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     number of rounds that grows with the logarithm of the graph, and never gathers a component in one
     task. Columns: id, component.
     """
-    edges = edges.toDF("a", "b").where("a != b").distinct()
-    before = None
-    while True:
+    # a round reads its edges several times, so they are written first
+    edges = saved(edges.toDF("a", "b").where("a != b")
+                  .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    while not _is_settled(edges):
         edges = saved(_stars(_stars(edges, larger=True), larger=False), "components")
-        state = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
-        if state == before:
-            break
-        before = state
     return (edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
             .union(edges.select("b", "b")).distinct())
