@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from floodlake.llm import bpe, frames, mixing, neardup, quality, toxicity
 
+#: Percent of shared five-word shingles from which two documents count as copies.
+COPY_PERCENT = 80
+
 
 def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
     """Drop the documents whose ids are in `rejected`."""
@@ -43,7 +46,7 @@ def keep_civil(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id; repeated ids count once."""
-    kept = _without(docs, neardup.near_duplicates(docs).where("NOT kept"), "copies")
+    kept = _without(docs, neardup.near_duplicates(docs, COPY_PERCENT).where("NOT kept"), "copies")
     if kept.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").isEmpty():
         return kept
     return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id IS NULL"))

@@ -27,7 +27,7 @@ SHINGLE_WORDS = 5
 CHUNKS, CHUNK_PLACES = 6, 4
 INDEXED = CHUNKS * CHUNK_PLACES
 FINE = 96
-#: Fine min-hashes that must agree: 4.2 standard deviations below the mean at a similarity of 0.85.
+#: Fine min-hashes that must agree: 4.2 standard deviations below the mean at the least similarity.
 FINE_DEVIATIONS = 4.2
 #: Members of a bucket, and shingles of a cluster, that one block may hold.
 BUCKET_BLOCK = 4096

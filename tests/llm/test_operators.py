@@ -14,6 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from floodlake.llm import (bpe, forest, frames, langid, licenses, mixing, neardup, quality, textbuf, tokenstore, topk,
                            toxicity)
 
@@ -93,6 +94,17 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert all(r.n_shingles == len(sets[d]) for d, r in got.items() if d is not None)
 
 
+def test_pipeline_drops_copies_from_four_fifths_on(spark):
+    rows = []
+    for changed in (8, 9, 10, 11, 12):  # words at the end, each in a shingle of its own; 90 shingles in all
+        words = [f"t{changed}w{i}" for i in range(94)]
+        new = [f"t{changed}n{i}" for i in range(changed)]
+        rows += [(changed, " ".join(words)), (100 + changed, " ".join(words[:-changed] + new))]
+    got = corpus_pipeline.keep_distinct(spark, _documents(spark, rows), "")
+    # 10 changed words leave 80 of 100 shingles shared, 11 leave 79 of 101
+    assert sorted(r.doc_id for r in got.collect()) == [8, 9, 10, 11, 12, 111, 112]
+
+
 def test_byte_level_bpe_equals_the_public_encoder(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE)
     with open(path, "rb") as lines:
