@@ -2,8 +2,8 @@
 
 Every phrase is indexed by its rarest words over the whole corpus, with their positions in the phrase. A
 text is looked up by the words it has of these; hits that agree on where the phrase would begin are
-aligned with the phrase, word by word, and count if enough words stand in place and the phrase's key part
-is complete.
+aligned with the phrase, word by word, and count if the phrase's key part is complete and, unless that
+names the licence by itself, enough of the other words stand in place.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ class Phrase(NamedTuple):
     text: str
     key: str  # the part that must be complete; all of it for short phrases
     base: bool = False  # counted at every place
+    named: bool = False  # the key part names the licence, whatever stands around it
 
 
 #: Phrases that mark a licence, as they stand in notices; lower case, words only.
@@ -36,16 +37,18 @@ PHRASES = (
     Phrase("cc-by", "cc by", "cc by", True),
     Phrase("gpl", "general public license", "general public license", True),
     Phrase("reserved", "all rights reserved", "all rights reserved", True),
-    Phrase("apache", "licensed under the apache license version 2 0", "apache license"),
+    Phrase("apache", "licensed under the apache license version 2 0", "apache license", named=True),
+    Phrase("apache", "apache software license", "apache software license"),
     Phrase("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
            "source and binary forms"),
+    Phrase("bsd", "bsd license", "bsd license"),
     Phrase("cc-by-nc", "cc by nc", "cc by nc"),
     Phrase("cc-by-sa", "cc by sa", "cc by sa"),
-    Phrase("lgpl", "gnu lesser general public license", "lesser general public license"),
-    Phrase("mit", "released under the mit license", "mit license"),
+    Phrase("lgpl", "gnu lesser general public license", "lesser general public license", named=True),
+    Phrase("mit", "released under the mit license", "mit license", named=True),
     Phrase("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
            "permission is hereby granted free of charge"),
-    Phrase("mpl", "subject to the terms of the mozilla public license", "mozilla public license"),
+    Phrase("mpl", "subject to the terms of the mozilla public license", "mozilla public license", named=True),
     Phrase("unlicense", "free and unencumbered software released into the public domain", "unencumbered software"),
 )
 
@@ -99,7 +102,7 @@ class PhraseIndex:
                 share += weight * equal
                 if place in self.keys[which]:
                     whole &= equal
-            found = whole & (share >= (1.0 if self.phrases[which].base else LEAST_SHARE) - 1e-9)
+            found = whole if self.phrases[which].named else whole & (share >= LEAST_SHARE - 1e-9)
             yield which, texts[found], starts[found], share[found].clip(max=1.0)
 
 

@@ -139,6 +139,20 @@ def test_license_phrases(spark):
     assert got[2].labels == "" and got[2].first_word is None and got[3].labels == "apache" and got[-1].n_words == 0
 
 
+def test_license_names_in_other_notices(spark):
+    # notices made up for this test
+    notices = [("MIT License", "mit"), ("Licensed under the MIT License (see file).", "mit"),
+               ("licensed under the Apache License 2.0", "apache"), ("Apache License, Version 2.0", "apache"),
+               ("Apache Software License", "apache"), ("Covered by the Mozilla Public License", "mpl"),
+               ("the Lesser General Public License", "gpl,lgpl"), ("3-Clause BSD License", "bsd"),
+               ("a license from MIT", ""), ("an Apache server needs no license", ""), ("in source and binary forms", "")]
+    rows = [(i, text) for i, (text, _) in enumerate(notices)]
+    rows += [(100 + i, "plain words of the public version") for i in range(50)]
+    got = {r.doc_id: r for r in licenses.scan_licenses(_documents(spark, rows)).collect()}
+    assert [got[i].labels for i in range(len(notices))] == [label for _, label in notices]
+    assert 0 < got[0].score < 0.8
+
+
 def test_mix_meets_targets(spark):
     draw = random.Random(6)
     rows = [(i, "w " * draw.randint(1, 80), draw.choice(["a", "b", "b", "b", "c", None])) for i in range(3000)]
