@@ -39,18 +39,28 @@ class QualityModel(NamedTuple):
         return self.rows @ (self.layer[1] - self.layer[0])
 
 
+def _inside_texts(count: int, offsets: np.ndarray, size: int, flags: np.ndarray | None = None) -> np.ndarray:
+    """Those of the first `count` places (where `flags` is set) from which `size` items lie within one text."""
+    whole = np.ones(count, dtype=bool) if flags is None else flags.copy()
+    for back in range(1, size):
+        across = offsets[1:-1] - back
+        whole[across[(across >= 0) & (across < count)]] = False
+    return np.flatnonzero(whole)
+
+
 def feature_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Buckets of each kind of feature over a UTF-8 buffer, and where each text's begin.
 
     Kinds: words; neighbouring words (with one bucket for any word that repeats the one before); character
-    n-grams that do not cross white space but may begin or end with it.
+    n-grams that do not cross white space but may begin or end with it. None reaches into the next text.
     """
     words, bounds = textbuf.word_hashes(data, offsets, _SPACED)
     mask = np.uint64(BUCKETS - 1)
     pairs = textbuf.mix(words[:-1] * np.uint64(3) + words[1:])
     pairs[words[:-1] == words[1:]] = 0
-    found, starts = [(words & mask).astype(np.int64), (pairs & mask).astype(np.int64)], [bounds]
-    starts.append(np.minimum(bounds, len(pairs)))
+    at = _inside_texts(len(pairs), bounds, 2)
+    found, starts = [(words & mask).astype(np.int64), (pairs[at] & mask).astype(np.int64)], [bounds]
+    starts.append(np.searchsorted(at, bounds))
     spaced, rolled = _SPACED[data], _VALUES[data]
     inner = np.ones(len(data), dtype=bool)
     total = rolled.copy()
@@ -59,7 +69,7 @@ def feature_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[list[np.ndar
         total = (total[:reach] * np.uint32(0x01000193)) ^ rolled[gram - 1:]
         inner = inner[:reach] & (spaced[gram - 2:gram - 2 + reach] if gram > 2 else True)
         if gram in GRAMS:
-            at = np.flatnonzero(inner)
+            at = _inside_texts(reach, offsets, gram, inner)
             mixed = (total[at] ^ np.uint32(gram)) * np.uint32(0x9E3779B1)
             found.append((mixed >> np.uint32(14)).astype(np.int64) & (BUCKETS - 1))
             starts.append(np.searchsorted(at, offsets))

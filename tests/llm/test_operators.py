@@ -178,6 +178,15 @@ def test_classifiers_on_held_out_rows(spark, sf001):
     assert civil.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0] > 0.9
 
 
+def test_quality_features_stay_within_their_text():
+    texts = ["Word", "", "a", "b c", "", "", " é", "word word", "xy", "z"]
+    def features(rows):
+        raw = [t.encode() for t in rows]
+        found, starts = quality.feature_buckets(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+        return [[f[s[i]:s[i + 1]].tolist() for f, s in zip(found, starts)] for i in range(len(rows))]
+    assert features(texts) == [features([text])[0] for text in texts]
+
+
 def test_odd_and_empty_tables(spark):
     labels = spark.createDataFrame([(-4, 1, 0), (-5, 0, 1)], "doc_id long, quality int, toxic int")
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE)
