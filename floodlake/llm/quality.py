@@ -13,12 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodlake.llm import frames, textbuf
 
-BUCKETS, WIDTH = 1 << 16, 8
+BUCKETS, WIDTH = 1 << 17, 8
 GRAMS = (3, 4)
 #: Labelled texts that the model is trained on, at most; tasks that train side by side; passes.
 TRAINING_TEXTS, SHARDS, PASSES = 12_000, 6, 3
@@ -71,7 +72,7 @@ def feature_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[list[np.ndar
         if gram in GRAMS:
             at = _inside_texts(reach, offsets, gram, inner)
             mixed = (total[at] ^ np.uint32(gram)) * np.uint32(0x9E3779B1)
-            found.append((mixed >> np.uint32(14)).astype(np.int64) & (BUCKETS - 1))
+            found.append((mixed >> np.uint32(15)).astype(np.int64) & (BUCKETS - 1))
             starts.append(np.searchsorted(at, offsets))
     return found, starts
 
@@ -92,14 +93,24 @@ def _train_share(model: QualityModel, texts: Iterable[tuple[np.ndarray, int]], r
     return QualityModel(rows, layer)
 
 
+def _average(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One model from those of all shares, weighted by their texts and added in a fixed order."""
+    shares = sorted((row for batch in batches for row in batch.to_pylist()), key=lambda row: row["share"])
+    seen = sum(row["texts"] for row in shares)
+    if seen:
+        mean = {part: sum(row["texts"] * np.frombuffer(row[part], np.float32) for row in shares) / seen
+                for part in ("rows", "layer")}
+        yield pa.record_batch({part: pa.array([values.astype(np.float32).tobytes()], pa.binary())
+                               for part, values in mean.items()})
+
+
 def train(texts: DataFrame, passes: int = PASSES, shards: int = SHARDS) -> QualityModel | None:
     """Learn from (text, label) rows of a bounded sample; None if there are none."""
-    schema = "rows binary, layer binary, texts long"
+    schema = "rows binary, layer binary, texts long, share int"
     draws = np.random.default_rng(1)
     model = QualityModel(draws.uniform(-1 / WIDTH, 1 / WIDTH, (BUCKETS, WIDTH)).astype(np.float32),
                          draws.uniform(-1, 1, (2, WIDTH)).astype(np.float32))
     dealt = frames.saved(texts.select("text", "label"), "quality-sample").coalesce(shards)
-    seen = 0
     for number in range(passes):
         rate = RATE * (1 - number / passes)
 
@@ -118,16 +129,16 @@ def train(texts: DataFrame, passes: int = PASSES, shards: int = SHARDS) -> Quali
 
             trained = _train_share(model, examples(), rate)
             yield pa.record_batch({"rows": pa.array([trained.rows.tobytes()], pa.binary()),
-                                   "layer": pa.array([trained.layer.tobytes()], pa.binary()), "texts": pa.array([seen])})
-
-        rows, layer, seen = np.zeros_like(model.rows), np.zeros_like(model.layer), 0
-        for share in dealt.mapInArrow(one_pass, schema).collect():
-            rows += share.texts * np.frombuffer(bytes(share.rows), np.float32).reshape(rows.shape)
-            layer += share.texts * np.frombuffer(bytes(share.layer), np.float32).reshape(layer.shape)
-            seen += share.texts
-        if not seen:
+                                   "layer": pa.array([trained.layer.tobytes()], pa.binary()), "texts": pa.array([seen]),
+                                   "share": pa.array([TaskContext.get().partitionId()], pa.int32())})
+
+        # averaged in a task, so that one model reaches the driver and not one for each share
+        shares = dealt.mapInArrow(one_pass, schema).repartition(1)
+        mean = shares.mapInArrow(_average, "rows binary, layer binary").first()
+        if mean is None:
             return None
-        model = QualityModel(rows / seen, layer / seen)
+        model = QualityModel(np.frombuffer(bytes(mean.rows), np.float32).reshape(model.rows.shape),
+                             np.frombuffer(bytes(mean.layer), np.float32).reshape(model.layer.shape))
     return model
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from floodlake.llm import frames, textbuf
 
-BUCKETS = 1 << 19
+BUCKETS = 1 << 20
 #: Labelled texts that are learned from, at most.
 TRAINING_TEXTS = 20_000
 #: Weight of the prior against all counts; standard errors taken off the log-odds; what each word costs, so
@@ -32,12 +32,18 @@ _WORDS, _LOWER = textbuf.byte_class("alnum"), textbuf.lower_table()
 
 
 class ToxicityModel(NamedTuple):
-    scores: np.ndarray
+    seen: np.ndarray  # buckets of the words that were learned from
+    scores: np.ndarray  # their scores, and last the one of all other buckets
     decay: float  # lambda and the logarithm of K of the extreme-value law
     log_k: float
     slope: float
     offset: float
 
+    def bucket_scores(self) -> np.ndarray:
+        table = np.full(BUCKETS, self.scores[-1])
+        table[self.seen] = self.scores[:-1]
+        return table
+
     def evidence(self, segments: list[tuple[int, int, float]], words: int) -> float:
         """Sum over significant segments of minus the logarithm of their expected number in clean text."""
         expected = self.log_k + np.log(max(1, words))
@@ -74,21 +80,24 @@ def _word_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _label_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number of clean texts with each word, then of toxic ones; a word that a text repeats counts once."""
+    """Numbers of clean and of toxic texts with each word that occurs; a word that a text repeats counts once."""
     total = np.zeros(2 * BUCKETS, dtype=np.int32)
     for rows, data, offsets in textbuf.text_slices(batches):
         words, bounds = _word_buckets(data, offsets)
         texts, words = np.divmod(np.unique(textbuf.per_text(bounds) * BUCKETS + words), BUCKETS)
         total += np.bincount(words + BUCKETS * rows.column("label").to_numpy()[texts],
                              minlength=2 * BUCKETS).astype(np.int32)
-    yield pa.record_batch({"v": pa.array([total.tobytes()], pa.binary())})
+    clean, toxic = total[:BUCKETS], total[BUCKETS:]
+    seen = np.flatnonzero(clean + toxic)
+    yield pa.record_batch({"bucket": pa.array(seen), "clean": pa.array(clean[seen]), "toxic": pa.array(toxic[seen])})
 
 
 def word_log_odds(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Score of each bucket from its counts in clean and in toxic texts."""
+    """Score of each seen bucket from its counts in clean and in toxic texts, and last the score of an unseen one."""
+    clean, toxic = np.append(clean, 0), np.append(toxic, 0)
     both = (clean + toxic).astype(np.float64)
-    prior = PRIOR_SHARE * (both + 1e-3)
-    odds = [np.log((y + prior) / (y.sum() + prior.sum() - y - prior)) for y in (toxic, clean)]
+    prior, all_prior = PRIOR_SHARE * (both + 1e-3), PRIOR_SHARE * (both.sum() + 1e-3 * BUCKETS)
+    odds = [np.log((y + prior) / (y.sum() + all_prior - y - prior)) for y in (toxic, clean)]
     errors = np.sqrt(1 / (toxic + prior) + 1 / (clean + prior))
     return (np.clip(odds[0] - odds[1] - DOUBT * errors, -2.0, 12.0) - COST).astype(np.float32)
 
@@ -120,9 +129,10 @@ def fit_logistic(x: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[fl
     return max(0.0, float(fitted[0])), float(fitted[1])
 
 
-def _segments(scores: np.ndarray):
+def _segments(model: ToxicityModel):
     """Finds the segments of every text in a batch: (rows, word counts, segments)."""
     def find(batches: Iterable[pa.RecordBatch]):
+        scores = model.bucket_scores()
         for rows, data, offsets in textbuf.text_slices(batches):
             words, bounds = _word_buckets(data, offsets)
             marks = scores[words]
@@ -133,13 +143,17 @@ def _segments(scores: np.ndarray):
 def train(texts: DataFrame) -> ToxicityModel | None:
     """Learn from (text, label) rows of a bounded sample; None unless both labels occur."""
     texts = frames.saved(texts.select("text", "label"), "toxicity-sample")
-    counts = frames.summed_vectors(texts.repartition(8).mapInArrow(_label_counts, "v binary"), "int32", 4)
-    if counts is None or not counts[:BUCKETS].any() or not counts[BUCKETS:].any():
+    counts = (texts.repartition(8).mapInArrow(_label_counts, "bucket long, clean int, toxic int")
+              .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow())
+    buckets, clean, toxic = (counts.column(c).to_numpy() for c in ("bucket", "clean", "toxic"))
+    if not clean.any() or not toxic.any():
         return None
-    clean, toxic = counts[:BUCKETS], counts[BUCKETS:]
+    order = np.argsort(buckets)
+    buckets, clean, toxic = buckets[order], clean[order], toxic[order]
     scores = word_log_odds(clean, toxic)
-    decay = extreme_value_decay(scores, clean / clean.sum())
-    find = _segments(scores)
+    decay = extreme_value_decay(scores[:-1], clean / clean.sum())
+    model = ToxicityModel(buckets, scores, decay, 0.0, 1.0, 0.0)
+    find = _segments(model)
 
     def summaries(batches):
         for rows, words, segments in find(batches):
@@ -151,7 +165,7 @@ def train(texts: DataFrame) -> ToxicityModel | None:
     # Gumbel: the mean of lambda * maximum - log(words) is log K plus Euler's constant
     tops = [decay * max(s) - np.log(n) for y, n, s in zip(seen["label"], seen["words"], seen["scores"]) if y == 0 and s]
     log_k = float(np.mean(tops)) - float(np.euler_gamma) if tops else 0.0
-    model = ToxicityModel(scores, decay, log_k, 1.0, 0.0)
+    model = model._replace(log_k=log_k)
     evidence = np.array([model.evidence([(0, 0, x) for x in s], n) for n, s in zip(seen["words"], seen["scores"])])
     return model._replace(**dict(zip(("slope", "offset"), fit_logistic(np.log1p(evidence), np.array(seen["label"])))))
 
@@ -175,7 +189,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, is_training: Column,
                 yield pa.record_batch({"doc_id": batch.column("doc_id"), "score": pa.array([0.0] * batch.num_rows),
                                        "passages": pa.array([[]] * batch.num_rows, pa.list_(passage))})
             return
-        for rows, words, segments in _segments(model.scores)(batches):
+        for rows, words, segments in _segments(model)(batches):
             kept = [[s for s in found if model.evidence([s], n) > 0] for found, n in zip(segments, words)]
             evidence = np.array([model.evidence(found, n) for found, n in zip(kept, words)])
             spans = [[{"first": a, "end": z, "score": s} for a, z, s in found] for found in kept]

@@ -178,6 +178,22 @@ def test_classifiers_on_held_out_rows(spark, sf001):
     assert civil.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0] > 0.9
 
 
+def test_clean_word_does_not_take_the_score_of_a_toxic_one(spark):
+    # words made up for this test: the two differ only in bit 19 of the hash's last 20 bits
+    seen = {}
+    for word in (f"x{i}" for i in range(20_000)):
+        tail = textbuf.hash_word(word) & ((1 << 20) - 1)
+        if (other := seen.get(tail ^ (1 << 19))) is not None:
+            break
+        seen[tail] = word
+    rows = list(enumerate(_texts(8, 300, 40)))
+    rows = [(i, text + f" {other}" * 20 if i < 100 else text) for i, text in rows]
+    rows += [(1000, f"{other} " * 20), (1001, f"{word} " * 20)]
+    labels = spark.createDataFrame([(i, int(i < 100)) for i in range(300)], "doc_id long, toxic int")
+    got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(_documents(spark, rows), labels, F.lit(True)).collect()}
+    assert (got[1000], got[1001]) == (1, 0)
+
+
 def test_quality_features_stay_within_their_text():
     texts = ["Word", "", "a", "b c", "", "", " é", "word word", "xy", "z"]
     def features(rows):
