@@ -100,8 +100,10 @@ def _average(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if seen:
         mean = {part: sum(row["texts"] * np.frombuffer(row[part], np.float32) for row in shares) / seen
                 for part in ("rows", "layer")}
+        del shares
         yield pa.record_batch({part: pa.array([values.astype(np.float32).tobytes()], pa.binary())
                                for part, values in mean.items()})
+    textbuf.release_memory()
 
 
 def train(texts: DataFrame, passes: int = PASSES, shards: int = SHARDS) -> QualityModel | None:
@@ -131,6 +133,8 @@ def train(texts: DataFrame, passes: int = PASSES, shards: int = SHARDS) -> Quali
             yield pa.record_batch({"rows": pa.array([trained.rows.tobytes()], pa.binary()),
                                    "layer": pa.array([trained.layer.tobytes()], pa.binary()), "texts": pa.array([seen]),
                                    "share": pa.array([TaskContext.get().partitionId()], pa.int32())})
+            del trained
+            textbuf.release_memory()
 
         # averaged in a task, so that one model reaches the driver and not one for each share
         shares = dealt.mapInArrow(one_pass, schema).repartition(1)
