@@ -87,7 +87,8 @@ def scene_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landuse_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The socioeconomic table of land-use areas."""
+    """The socioeconomic table of land-use areas, with the repaired layers as GeoJSON."""
+    landuse_repair_layers(spark, data_dir)
     return landuse.refresh_socioeconomic(spark, data_dir, fresh_dir(spark, "socioeconomic"))
 
 

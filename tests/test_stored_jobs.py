@@ -36,3 +36,8 @@ def test_box_extract_is_stored_as_geojson(spark, sf0001):
     kept = stored.landuse_box_extract(spark, sf0001)
     files = sorted(newest(spark, "box_extract").glob("layer=*/part-*"))
     assert len(json.loads("".join(f.read_text() for f in files))["features"]) == kept.count() > 0
+
+
+def test_land_use_areas_come_with_repaired_layers(spark, sf0001):
+    assert stored.landuse_features(spark, sf0001).count() > 0
+    assert list(newest(spark, "repaired_layers").rglob("part-*"))
