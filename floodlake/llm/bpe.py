@@ -3,11 +3,14 @@
 A text is cut by the split pattern, and each distinct piece is encoded once per task. Pieces of like
 length stand as rows of a padded matrix of token ids. In every round each row merges its leftmost pair of
 minimum rank, found in a hashed table of pairs, and closes the gap; rows without a mergeable pair are done.
+A very long piece would need as many rounds as it has bytes, so it merges the same pairs from a heap instead.
 """
 
 from __future__ import annotations
 
 import base64
+import hashlib
+import heapq
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -27,8 +30,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Distinct pieces, and ids of them, that a Python process remembers before it starts afresh.
 REMEMBERED, REMEMBERED_IDS = 120_000, 2_000_000
-#: Cells of one padded matrix.
-MATRIX_CELLS = 1 << 18
+#: Cells of one padded matrix, and bytes from which a piece is merged by itself.
+MATRIX_CELLS, LONG_PIECE = 1 << 18, 1000
 _NO_PAIR = np.iinfo(np.int32).max
 
 
@@ -77,6 +80,7 @@ class Vocabulary:
         self.tokens: list[bytes] = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
+        self.rank_of = ranks
         pairs, merged = [], []
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
@@ -97,13 +101,16 @@ class Vocabulary:
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
         order = np.argsort(sizes, kind="stable")
         rows: list[tuple[np.ndarray, np.ndarray]] = []
-        first = 0
-        while first < len(order):
+        first, short = 0, int((sizes < LONG_PIECE).sum())
+        while first < short:
             # rows of at most a quarter more length than the shortest, and of a bounded number of cells
             last = int(np.searchsorted(sizes[order], sizes[order[first]] * 5 // 4 + 1, side="right"))
-            last = min(last, first + max(1, MATRIX_CELLS // int(sizes[order[first]] * 5 // 4 + 1)))
+            last = min(last, short, first + max(1, MATRIX_CELLS // int(sizes[order[first]] * 5 // 4 + 1)))
             rows.append(self._merge([pieces[i] for i in order[first:last]], sizes[order[first:last]]))
             first = last
+        for long in order[short:].tolist():
+            ids = self._merge_long(pieces[long])
+            rows.append((ids, np.array([len(ids)])))
         counts = np.empty(len(pieces), dtype=np.int64)
         counts[order] = np.concatenate([c for _, c in rows]) if rows else []
         flat = np.concatenate([ids for ids, _ in rows]) if rows else np.zeros(0, np.int32)
@@ -143,6 +150,33 @@ class Vocabulary:
         kept = done >= 0
         return done[kept], kept.sum(axis=1)
 
+    def _merge_long(self, piece: bytes) -> np.ndarray:
+        """Ids of one piece; a heap has its mergeable pairs by rank and place."""
+        ids = self.single[np.frombuffer(piece, np.uint8)].tolist()
+        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
+        first, second = np.array(ids[:-1], np.int32), np.array(ids[1:], np.int32)
+        ranks = self.pairs.ranks(first, second)
+        waiting = [(rank, at) for at, rank in enumerate(ranks.tolist()) if rank != _NO_PAIR]
+        heapq.heapify(waiting)
+        found = [*ranks.tolist(), _NO_PAIR]  # the rank of the pair that starts at each place, as it is now
+        while waiting:
+            rank, at = heapq.heappop(waiting)
+            if found[at] != rank:
+                continue
+            gone = after[at]
+            ids[at], ids[gone], found[gone] = rank, -1, _NO_PAIR
+            after[at] = after[gone]
+            if after[at] < len(ids):
+                before[after[at]] = at
+            for place in (before[at], at):
+                if place >= 0:
+                    follower = after[place]
+                    pair = self.tokens[ids[place]] + self.tokens[ids[follower]] if follower < len(ids) else None
+                    found[place] = self.rank_of.get(pair, _NO_PAIR)
+                    if found[place] != _NO_PAIR:
+                        heapq.heappush(waiting, (found[place], place))
+        return np.array([i for i in ids if i >= 0], dtype=np.int32)
+
 
 def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Positions start, start + 1, ... of every run, one run after another."""
@@ -200,6 +234,14 @@ def _encoder(name: str) -> Encoder:
     return Encoder(Vocabulary.read(SparkFiles.get(name)))
 
 
+def _encoded(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows, the token ids of all their texts, and how many each text has."""
+    encoder = _encoder(name)
+    for rows, data, offsets in textbuf.text_slices(batches):
+        raw = data.tobytes()
+        yield rows, *encoder.encode([raw[a:z].decode() for a, z in zip(offsets[:-1].tolist(), offsets[1:].tolist())])
+
+
 def encode(documents: DataFrame, rank_file: str) -> DataFrame:
     """Token ids of every text, without special tokens.
 
@@ -211,10 +253,7 @@ def encode(documents: DataFrame, rank_file: str) -> DataFrame:
     name = os.path.basename(rank_file)
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(name)
-        for rows, data, offsets in textbuf.text_slices(batches):
-            raw = data.tobytes()
-            ids, counts = encoder.encode([raw[a:z].decode() for a, z in zip(offsets[:-1].tolist(), offsets[1:].tolist())])
+        for rows, ids, counts in _encoded(batches, name):
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), pa.array(ids))
             yield pa.record_batch({"doc_id": rows.column("doc_id"), "ids": lists})
 
@@ -222,6 +261,11 @@ def encode(documents: DataFrame, rank_file: str) -> DataFrame:
             .mapInArrow(encode_batches, "doc_id long, ids array<int>"))
 
 
+def _decoded(ids: np.ndarray, counts: np.ndarray, tokens: list[bytes]) -> list[bytes]:
+    ends = np.cumsum([0, *counts]).tolist()
+    return [b"".join(map(tokens.__getitem__, ids[a:z].tolist())) for a, z in zip(ends[:-1], ends[1:])]
+
+
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     """The bytes that token ids stand for. Keeps doc_id and ids and adds `decoded` (binary)."""
     encoded.sparkSession.sparkContext.addFile(rank_file)
@@ -231,19 +275,32 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
         tokens = _encoder(name).vocabulary.tokens
         for batch in batches:
             ids = batch.column("ids")
-            flat, ends = ids.flatten().to_numpy(zero_copy_only=False), np.cumsum([0, *ids.value_lengths().to_pylist()])
-            texts = [b"".join(map(tokens.__getitem__, flat[a:z].tolist())) for a, z in zip(ends[:-1], ends[1:])]
+            texts = _decoded(ids.flatten().to_numpy(zero_copy_only=False), ids.value_lengths().to_pylist(), tokens)
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "ids": ids, "decoded": pa.array(texts, pa.binary())})
 
     return encoded.mapInArrow(decode_batches, "doc_id long, ids array<int>, decoded binary")
 
 
 def token_digests(documents: DataFrame, rank_file: str) -> DataFrame:
-    """Encode and decode every text; digests of the ids and of the decoded bytes show any change."""
-    return decode(encode(documents, rank_file), rank_file).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    """Encode and decode every text; digests of the ids and of the decoded bytes show any change.
+
+    Takes rows as `encode` does. One Python step does it all, so a core needs one Python process and only
+    digests leave it. Columns: doc_id, n_tokens, ids_sha256 (of the decimal ids joined by commas), decoded_sha256.
+    """
+    documents.sparkSession.sparkContext.addFile(rank_file)
+    name = os.path.basename(rank_file)
+
+    def digest_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = _encoder(name).vocabulary.tokens
+        for rows, ids, counts in _encoded(batches, name):
+            ends = np.cumsum([0, *counts]).tolist()
+            listed = [",".join(map(str, ids[a:z].tolist())).encode() for a, z in zip(ends[:-1], ends[1:])]
+            digests = ([hashlib.sha256(x).hexdigest() for x in part] for part in (listed, _decoded(ids, counts, tokens)))
+            yield pa.record_batch({"doc_id": rows.column("doc_id"), "n_tokens": pa.array(counts, pa.int64()),
+                                   **dict(zip(("ids_sha256", "decoded_sha256"), map(pa.array, digests)))})
+
+    return frames.texts(documents).mapInArrow(
+        digest_batches, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -78,18 +78,18 @@ def balanced_rates(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFr
     raise ValueError("the targets can't be met together")
 
 
-def _rounded(rows: pd.DataFrame) -> pd.DataFrame:
+def _rounded(rows: pa.Table) -> pa.Table:
     """Whole copies whose words come close to the sum of rate * size; larger documents are settled first."""
-    rows = rows.sort_values(["size", "doc_id"], ascending=[False, True], kind="stable")
-    rate = rows["rate"].to_numpy().clip(0, MOST_COPIES)
+    rows = rows.sort_by([("size", "descending"), ("doc_id", "ascending")])
+    rate = rows.column("rate").to_numpy().clip(0, MOST_COPIES)
     copies = np.floor(rate + 1e-9).astype(np.int64)
-    missing, extra = 0.0, np.zeros(len(rows), dtype=np.int64)
-    for at, (part, size) in enumerate(zip((rate - copies).clip(min=0).tolist(), rows["size"].tolist())):
+    missing, extra = 0.0, np.zeros(len(rate), dtype=np.int64)
+    for at, (part, size) in enumerate(zip((rate - copies).clip(min=0).tolist(), rows.column("size").to_pylist())):
         missing += part * size
         if part > 1e-9 and missing >= size / 2:
             extra[at] = 1
             missing -= size
-    return rows.assign(copies=copies + extra)[["doc_id", "source", "size", "copies"]]
+    return rows.select(["doc_id", "source", "size"]).append_column("copies", pa.array(copies + extra))
 
 
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0)) -> DataFrame:
@@ -114,7 +114,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.
     plan = frames.saved(plan, "rates")
     rated = sized.join(plan.select("category", "rate", "groups"), F.col("category").eqNullSafe(F.col("source")))
     copies = (rated.groupBy("source", F.pmod(F.xxhash64("doc_id"), F.col("groups")).alias("part"))
-              .applyInPandas(_rounded, "doc_id long, source string, size long, copies long"))
+              .applyInArrow(_rounded, "doc_id long, source string, size long, copies long"))
     return (copies.join(plan.select("category", "source_size", "target"), F.col("category").eqNullSafe(F.col("source")))
             .select("doc_id", "source", "size", "source_size", "target", "copies",
                     (F.col("copies") * F.col("size")).alias("taken")))

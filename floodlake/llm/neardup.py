@@ -81,7 +81,7 @@ def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, signature in zip(full.tolist(), both):
             signatures[row] = signature.tobytes()
         yield pa.record_batch({
-            "doc_id": rows.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64()),
+            "doc_id": rows.column("doc_id"), "text_hash": rows.column("text_hash"), "n_shingles": pa.array(sizes, pa.int64()),
             "print_a": pa.array(prints[:, 0]), "print_b": pa.array(prints[:, 1]),
             "signature": pa.array(signatures, pa.binary())})
 
@@ -167,8 +167,8 @@ def _full_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, starts = shingle_sets(data, offsets)
         raw = hashes.tobytes()
         sets = [raw[8 * a:8 * z] for a, z in zip(starts[:-1].tolist(), starts[1:].tolist())]
-        yield pa.record_batch({"id": rows.column("doc_id"), "cluster": rows.column("cluster"),
-                               "blocks": rows.column("blocks"), "shingles": pa.array(sets, pa.binary())})
+        yield pa.record_batch({**{c: rows.column(c) for c in ("id", "cluster", "blocks")},
+                               "shingles": pa.array(sets, pa.binary())})
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -233,43 +233,48 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
 
     Words are runs of non-white-space, ASCII letters lower-cased. Texts that are null, empty or without
     words are linked with nothing; texts of fewer than five words match only the same words. A row with
-    a null doc_id comes back with its size, linked with nothing and kept. Rows that repeat a doc_id with
-    the same text share their group. An empty table gives an empty result; other columns are ignored.
+    a null doc_id comes back with its size, linked with nothing and kept. Rows that share a doc_id are
+    compared each by its own text. An empty table gives an empty result; other columns are ignored.
     Links are found with a probability above 0.9999 for each pair, and each is confirmed on full sets.
 
-    Columns: doc_id, n_shingles, component_id (smallest doc_id of the group), kept (doc_id = component_id).
+    Columns: doc_id, n_shingles, component_id (smallest doc_id of the group), kept (doc_id = component_id),
+    text_hash (xxhash64 of the text, tells rows that share a doc_id apart).
     """
-    texts = frames.texts(documents)
+    texts = frames.texts(documents).withColumn("text_hash", F.xxhash64("text"))
     signed = frames.saved(texts.mapInArrow(
-        _signatures, "doc_id long, n_shingles long, print_a long, print_b long, signature binary"), "signatures")
+        _signatures, "doc_id long, text_hash long, n_shingles long, print_a long, print_b long, signature binary"),
+        "signatures")
     prints = ["n_shingles", "print_a", "print_b"]
+    # each distinct set gets a number of its own, and is fetched again by one document that has it
     sets = frames.saved(signed.where("signature is not null and doc_id is not null").groupBy(*prints)
-                        .agg(F.min(F.struct("doc_id", "signature")).alias("s"))
-                        .select(*prints, F.col("s.doc_id").alias("id"), F.col("s.signature").alias("signature")),
-                        "distinct-sets")
+                        .agg(F.min(F.struct("doc_id", "text_hash", "signature")).alias("s"))
+                        .select(*prints, F.monotonically_increasing_id().alias("id"), "s.doc_id", "s.text_hash",
+                                "s.signature"), "distinct-sets")
 
     keys = sets.select("id", "signature").mapInArrow(_bucket_keys, "key long, id long")
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = (keys.join(shared, "key").join(sets.select("id", "signature"), "id")
                .select("key", "id", "signature", F.ceil(F.col("n") / BUCKET_BLOCK).alias("blocks")))
     close = _in_blocks(members, "key").mapInArrow(_close_members(percent / 100), "a long, b long")
-    clusters = frames.connected_components(close).join(sets.select("id", "n_shingles"), "id")
+    clusters = frames.connected_components(close).join(sets.select("id", "n_shingles", "doc_id", "text_hash"), "id")
     blocks = clusters.groupBy("component").agg(F.ceil(F.sum("n_shingles") / CLUSTER_BLOCK).alias("blocks"))
     clustered = frames.saved(clusters.join(blocks, "component")
-                             .select(F.col("id").alias("doc_id"), F.col("component").alias("cluster"), "blocks"),
-                             "clusters")
+                             .select("doc_id", F.col("text_hash").alias("_hash"), "id",
+                                     F.col("component").alias("cluster"), "blocks"), "clusters")
 
-    candidates = frames.keyed(texts, clustered, clustered.count()).dropDuplicates(["doc_id"])
+    candidates = (frames.keyed(texts, clustered, clustered.count()).where("text_hash = _hash")
+                  .dropDuplicates(["id"]))
     full = candidates.mapInArrow(_full_sets, "id long, cluster long, blocks long, shingles binary")
     links = _in_blocks(full, "cluster").mapInArrow(_confirmed(percent), "a long, b long")
-    groups = frames.connected_components(links)
-
-    named = sets.join(groups, "id", "left").select(
-        *prints, F.coalesce("component", "id").alias("component_id"))
+    grouped = sets.join(frames.connected_components(links), "id", "left").select(
+        *prints, "doc_id", F.coalesce("component", "id").alias("component"))
+    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    named = grouped.join(smallest, "component").select(*prints, "component_id")
     return (signed.drop("signature").join(named, prints, "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-                    .alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+                    .alias("component_id"), "text_hash")
+            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+            .select("doc_id", "n_shingles", "component_id", "kept", "text_hash"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,7 +119,7 @@ def _checksums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = ids.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
         ends = np.cumsum([0, *sizes]).tolist()
         sums = [zlib.crc32(flat[4 * a:4 * z]) for a, z in zip(ends[:-1], ends[1:])]
-        yield pa.record_batch({"file": batch.column("file"), "doc_id": batch.column("doc_id"),
+        yield pa.record_batch({**{c: batch.column(c) for c in ("file", "place", "doc_id")},
                                "n_tokens": pa.array(sizes), "ids_crc32": pa.array(sums, pa.int64())})
 
 
@@ -130,11 +130,18 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     little-endian unsigned 32-bit integers).
     """
     stored = spark.read.schema("doc_id long, ids array<int>").orc(path)
-    rows = frames.saved(stored.select(F.col("_metadata.file_name").alias("file"), "doc_id", "ids")
-                        .mapInArrow(_checksums, "file string, doc_id long, n_tokens long, ids_crc32 long"), "tokens")
+    # files by the number of the task that wrote them and their number within it; rows by the part of the file
+    # that was read together and their place in it
+    name = F.col("_metadata.file_name")
+    number = lambda pattern: F.regexp_extract(name, pattern, 1).cast("long")
+    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+    rows = frames.saved(stored.select(F.struct(number(r"part-(\d+)").alias("task"), number(r"-c(\d+)").alias("part")).alias("file"),
+                                      place.alias("place"), "doc_id", "ids")
+                        .mapInArrow(_checksums, "file struct<task long, part long>, place struct<block long, row long>, "
+                                                "doc_id long, n_tokens long, ids_crc32 long"), "tokens")
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("tokens"))  # one row per file, named in order
     before = files.select("file", (F.sum("tokens").over(Window.orderBy("file")) - F.col("tokens")).alias("before"))
-    inside = Window.partitionBy("file").orderBy("doc_id", "ids_crc32").rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("file").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     return rows.join(before, "file").select(
         "doc_id", (F.col("before") + F.sum("n_tokens").over(inside) - F.col("n_tokens")).alias("start"),
         "n_tokens", "ids_crc32")

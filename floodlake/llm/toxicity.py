@@ -59,19 +59,20 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     Only the positive places are visited; running sums stand for what lies between.
     """
     sums = np.concatenate([[0.0], np.cumsum(scores, dtype=np.float64)])
-    found: list[tuple[int, int, float, float]] = []
+    # each has, last, the place of the nearest earlier segment that starts from a smaller sum
+    found: list[tuple[int, int, float, float, int]] = []
     for at in np.flatnonzero(scores > 0).tolist():
         first, last, low, high = at, at + 1, sums[at], sums[at + 1]
         while True:
             before = len(found) - 1
             while before >= 0 and found[before][2] >= low:
-                before -= 1
+                before = found[before][4]
             if before < 0 or found[before][3] >= high:
                 break
             first, low = found[before][0], found[before][2]
             del found[before:]
-        found.append((first, last, low, high))
-    return [(first, last, float(high - low)) for first, last, low, high in found]
+        found.append((first, last, low, high, before))
+    return [(first, last, float(high - low)) for first, last, low, high, _ in found]
 
 
 def _word_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

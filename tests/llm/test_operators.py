@@ -6,6 +6,7 @@ import base64
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -219,3 +220,69 @@ def test_words_do_not_run_on_into_the_next_text():
     data, flags = np.frombuffer(b"abab cd", np.uint8), textbuf.byte_class("spaced")
     hashes, bounds = textbuf.word_hashes(data, np.array([0, 2, 4, 7]), flags)
     assert bounds.tolist() == [0, 1, 2, 3] and hashes[0] == hashes[1] == textbuf.hash_word("ab")
+
+
+def test_long_pieces_take_time_in_proportion(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE)
+    vocabulary, draw = bpe.Vocabulary.read(path), random.Random(11)
+    public = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.rank_of, special_tokens={})
+    pieces = ["".join(draw.choices("abcdeinorst", k=size)) for size in (999, 1000, 5000)] + ["a" * 3000, "abab" * 900]
+    ids, counts = vocabulary.encode_pieces([p.encode() for p in pieces])
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [public.encode_ordinary(p) for p in pieces]
+    before = time.process_time()
+    vocabulary.encode_pieces(["".join(draw.choices("abcdeinorst", k=400_000)).encode()])
+    assert time.process_time() - before < 60  # a matrix of one row would take over half an hour
+
+
+def test_many_segments_take_time_in_proportion():
+    before = time.process_time()
+    assert len(toxicity.maximal_segments(np.tile([1.0, -2.0], 200_000))) == 200_000
+    assert time.process_time() - before < 20
+
+
+def _plain_segments(scores):
+    """Maximal segments by their definition: the best one, then those on either side of it."""
+    if not (scores > 0).any():
+        return []
+    spans = [(scores[a:z].sum(), a - z, a, z) for a in range(len(scores)) for z in range(a + 1, len(scores) + 1)]
+    best = max(s for s, *_ in spans)
+    _, _, first, last = max((x for x in spans if x[0] == best), key=lambda x: x[1])
+    right = [(a + last, z + last, s) for a, z, s in _plain_segments(scores[last:])]
+    return [*_plain_segments(scores[:first]), (first, last, best), *right]
+
+
+def test_segments_equal_their_definition():
+    draw = np.random.default_rng(12)
+    for _ in range(60):
+        scores = draw.integers(-40, 30, 14) + draw.random(14)
+        found = toxicity.maximal_segments(scores)
+        assert [(a, z) for a, z, _ in found] == [(a, z) for a, z, _ in _plain_segments(scores)]
+
+
+def test_token_index_with_repeated_and_missing_ids(spark):
+    rows = [(7, "a b c d e"), (7, "a"), (7, "a b"), (None, "x y"), (None, ""), (3, "a b c"), (7, "a")]
+    path = frames.fresh_dir(spark, "test-tokens")
+    file = os.path.join(os.environ["TOKENIZER_DIR"], tokenstore.TOKENIZER_FILE)
+    tokenstore.write_tokens(_documents(spark, rows), path, file)
+    start, stored = 0, sorted(((r.doc_id is not None, r.doc_id or 0, r.start, r.n_tokens)
+                               for r in tokenstore.token_index(spark, path).collect()))
+    assert [n for *_, n in stored] == [1, 3, 4, 2, 2, 3, 6]
+    for *_, at, size in stored:
+        assert at == start
+        start += size
+
+
+def test_mix_keeps_large_ids_beside_missing_ones(spark):
+    rows = [((1 << 53) + 1, "a b", "x"), (None, "a", "x"), (5, "a b c", None)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id for r in got.collect()} == {(1 << 53) + 1, None, 5}
+
+
+def test_texts_that_share_an_id_are_judged_by_themselves(spark):
+    first, second, third = _texts(21, 3, 40)
+    rows = [(5, first), (5, second), (5, second), (3, first), (9, second + " end"), (9, third), (None, first), (2, None)]
+    got = {(r.doc_id, r.n_shingles, r.component_id) for r in neardup.near_duplicates(_documents(spark, rows)).collect()}
+    assert got == {(5, 36, 3), (5, 36, 5), (3, 36, 3), (9, 37, 5), (9, 36, 9), (None, 36, None), (2, 0, 2)}
+    kept = corpus_pipeline.keep_distinct(spark, _documents(spark, rows), "").collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted(
+        [(5, second), (3, first), (9, third), (0, first), (2, "")])
