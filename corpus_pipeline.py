@@ -38,22 +38,38 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents with enough significant toxic passages; learns from the stored labels of two folds of three."""
+    """Drop documents with enough significant toxic passages; learns from the stored labels of two folds of three.
+
+    Null and empty texts have no passages and stay.
+    """
     labels = frames.read(spark, data_dir, "labels")
     scored = toxicity.score_toxicity(docs, labels, frames.fold(F.col("doc_id"), 3) != 1)
     return _without(docs, scored.where("predicted = 1"), "toxic-documents")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id; repeated ids count once."""
-    kept = _without(docs, neardup.near_duplicates(docs, COPY_PERCENT).where("NOT kept"), "copies")
-    if kept.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").isEmpty():
-        return kept
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id IS NULL"))
+    """Keep one document of each group of near duplicates, the one with the smallest id.
+
+    Rows that repeat an id with the same text count once. Different texts that share an id are judged each by
+    itself. Texts without words are copies of nothing.
+    """
+    found = neardup.near_duplicates(docs, COPY_PERCENT).where("doc_id IS NOT NULL")
+    found = frames.saved(found.select("doc_id", F.col("text_hash").alias("_text_hash"), "kept"), "judged")
+    copies = found.where("NOT kept").drop("kept").distinct()
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    few = copies.count() <= frames.BROADCAST_ROWS
+    kept = hashed.join(F.broadcast(copies) if few else copies, ["doc_id", "_text_hash"], "left_anti")
+    if not found.where("kept").groupBy("doc_id", "_text_hash").count().where("count > 1").isEmpty():
+        kept = (kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "_text_hash"])
+                .unionByName(kept.where("doc_id IS NULL")))
+    return kept.drop("_text_hash").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their target shares; a document has up to three rows."""
+    """Repeat or leave out documents so that sources reach their target shares; a document has up to three rows.
+
+    Null and empty texts have no words, so they are repeated or left out as their source's rate says.
+    """
     copies = (mixing.mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("_mix_copies"))
               .where("doc_id IS NOT NULL"))
     copies = frames.saved(copies, "copies")
@@ -63,7 +79,10 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode every text with the byte-level vocabulary in TOKENIZER_DIR, decode it, and return digests of both."""
+    """Encode every text with the byte-level vocabulary in TOKENIZER_DIR, decode it, and return digests of both.
+
+    Null and empty texts have no ids and the digests of nothing.
+    """
     return bpe.token_digests(docs, os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
 
 
