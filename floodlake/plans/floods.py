@@ -19,7 +19,7 @@ from floodlake.functions.time import floor_days_between, parse_date, parse_times
 from floodlake.operators.dedup import keep_first, priority_union
 from floodlake.operators.scaling import risk_label as risk_label_expr
 from floodlake.operators.scaling import seeded_split
-from floodlake.operators.spatial import DEFAULT_BAND, locate_points, point_geometry, points_in_polygons
+from floodlake.operators.spatial import DEFAULT_CELL, locate_points, point_geometry, points_in_polygons
 from floodlake.sources.tables import read_table
 
 UNKNOWN = "Unknown"
@@ -71,21 +71,21 @@ def states(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "state_boundaries").select("name_1", "geometry")
 
 
-def point_in_polygon_join(spark: SparkSession, data_dir: str, band: float = DEFAULT_BAND) -> DataFrame:
+def point_in_polygon_join(spark: SparkSession, data_dir: str, cell: float = DEFAULT_CELL) -> DataFrame:
     """Each archive point with every state it lies in or on (border points get
     both states); a point in no state keeps one row with a null state."""
     archive = read_table(spark, data_dir, "flood_archive").where(has_point()).select("register_no", "long", "lat")
-    return locate_points(archive, states(spark, data_dir), "name_1", "long", "lat", "name_1", band)
+    return locate_points(archive, states(spark, data_dir), "name_1", "long", "lat", "name_1", cell)
 
 
 def audit_rows(spark: SparkSession, data_dir: str, pattern: str = params.COUNTRY_PATTERN,
-               band: float = DEFAULT_BAND) -> DataFrame:
+               cell: float = DEFAULT_CELL) -> DataFrame:
     """Country-matched archive rows, located ones once per containing state (null
     when none) and unlocated ones as 'Unknown', stacked by column name."""
     archive = read_table(spark, data_dir, "flood_archive").where(country_matches("country", pattern)) \
         .select(*ARCHIVE_COLUMNS)
     located = locate_points(archive.where(has_point()), states(spark, data_dir), "name_1", "long", "lat", "name_1",
-                            band)
+                            cell)
     unlocated = archive.where(~has_point()).withColumn("name_1", F.lit(UNKNOWN))
     return located.unionByName(unlocated, allowMissingColumns=True)
 
@@ -110,9 +110,9 @@ def floods_from_audit(audit: DataFrame, targets: Sequence[str] = params.TARGET_S
 
 
 def archive_flood_rows(spark: SparkSession, data_dir: str, pattern: str = params.COUNTRY_PATTERN,
-                       targets: Sequence[str] = params.TARGET_STATES, band: float = DEFAULT_BAND) -> DataFrame:
+                       targets: Sequence[str] = params.TARGET_STATES, cell: float = DEFAULT_CELL) -> DataFrame:
     """Archive floods in the target states, keeping register_no for later merges."""
-    return floods_from_audit(audit_rows(spark, data_dir, pattern, band), targets)
+    return floods_from_audit(audit_rows(spark, data_dir, pattern, cell), targets)
 
 
 def archive_floods(spark: SparkSession, data_dir: str, pattern: str = params.COUNTRY_PATTERN,
@@ -122,11 +122,11 @@ def archive_floods(spark: SparkSession, data_dir: str, pattern: str = params.COU
 
 
 def archive_floods_all(spark: SparkSession, data_dir: str, pattern: str = params.COUNTRY_PATTERN,
-                       band: float = DEFAULT_BAND) -> DataFrame:
+                       cell: float = DEFAULT_CELL) -> DataFrame:
     """Located archive floods of the country in any state, severity as number text."""
     archive = read_table(spark, data_dir, "flood_archive").where(country_matches("country", pattern) & has_point()) \
         .select(*ARCHIVE_COLUMNS)
-    located = locate_points(archive, states(spark, data_dir), "name_1", "long", "lat", "name_1", band)
+    located = locate_points(archive, states(spark, data_dir), "name_1", "long", "lat", "name_1", cell)
     return located.select(parse_date("began").alias("date"), "country",
                           F.coalesce("name_1", F.lit(UNKNOWN)).alias("location"),
                           F.coalesce(decimal_text("severity"), F.lit(UNKNOWN)).alias("severity"))
@@ -176,7 +176,7 @@ def recode_default(spark: SparkSession, data_dir: str, mapping: dict | None = No
                       recode("admin1_code", mapping or params.ADMIN_CODE_TO_STATE).alias("state"))
 
 
-def resolve_locations(events: DataFrame, polygons: DataFrame, code_map: dict, band: float = DEFAULT_BAND) -> DataFrame:
+def resolve_locations(events: DataFrame, polygons: DataFrame, code_map: dict, cell: float = DEFAULT_CELL) -> DataFrame:
     """Add ``location``: admin-code lookup first; only rows the lookup leaves
     unresolved and that have coordinates go to point-in-polygon (lowest state
     name on borders); the rest are 'Unknown'."""
@@ -185,7 +185,7 @@ def resolve_locations(events: DataFrame, polygons: DataFrame, code_map: dict, ba
                                                  recode("admin1_code", code_map)))
     pending = coded.where(F.col("_by_code").isNull()).select(F.col("longitude").alias("x"),
                                                              F.col("latitude").alias("y"))
-    hits = points_in_polygons(pending, polygons, ["name_1"], band=band) \
+    hits = points_in_polygons(pending, polygons, ["name_1"], cell=cell) \
         .groupBy("x", "y").agg(F.min("name_1").alias("_by_point"))
     joined = coded.join(hits, (coded["longitude"] == hits["x"]) & (coded["latitude"] == hits["y"])
                         & coded["_by_code"].isNull(), "left")

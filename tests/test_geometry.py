@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from floodlake.functions.projection import tm_forward
 from floodlake.operators.boxes import geometry_meets_box
 from floodlake.operators.polygons import even_odd_area
-from floodlake.operators.spatial import locate_points
+from floodlake.operators.spatial import locate_points, points_in_polygons, polygon_cells
 from floodlake.operators.validity import repair_geometries, valid_features
 from floodlake.plans.landuse import feature_areas, land_use
 from floodlake.schemas import GEOMETRY
@@ -161,6 +164,48 @@ def test_points_inside_on_border_in_hole_and_outside(spark):
     assert got == [(1, "A"), (2, "A"), (2, "B"), (3, None), (4, None), (5, "A")]
 
 
+def _plain_inside(ring, x, y):
+    """Even-odd rule with exact fractions; on an edge counts as inside."""
+    odd = False
+    for (x1, y1), (x2, y2) in zip(ring, ring[1:]):
+        side = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
+        if side == 0 and min(x1, x2) <= x <= max(x1, x2) and min(y1, y2) <= y <= max(y1, y2):
+            return True
+        odd ^= (y1 > y) != (y2 > y) and (side > 0) == (y2 > y1)
+    return odd
+
+
+def test_cell_index_equals_a_test_of_every_edge(spark):
+    draw = random.Random(5)
+    rings = []
+    for k in range(6):  # stars on a lattice, so that points often hit edges, corners and cell borders
+        around = sorted((draw.random() * 2 * math.pi, draw.randint(2, 14)) for _ in range(40))
+        ring = [(k + round(r * math.cos(a)) / 8, round(r * math.sin(a)) / 8) for a, r in around]
+        rings.append([*ring, ring[0]])
+    polygons = spark.createDataFrame([(str(k), poly(ring)) for k, ring in enumerate(rings)],
+                                     "name string, geometry " + GEOMETRY.simpleString())
+    points = [(draw.randint(-20, 60) / 8, draw.randint(-16, 16) / 8) for _ in range(600)]
+    points += [(draw.uniform(-2, 7), draw.uniform(-2, 2)) for _ in range(600)]
+    odd = [(None, 0.0), (math.nan, 0.0), (math.inf, 0.0)]
+    frame = spark.createDataFrame([*points, *points[:50], *odd], "x double, y double")
+    want = {(x, y, str(k)) for x, y in points for k, ring in enumerate(rings) if _plain_inside(ring, x, y)}
+    for cell in (0.125, 0.3, 5.0):
+        got = [tuple(r) for r in points_in_polygons(frame, polygons, ["name"], cell=cell).collect()]
+        assert len(got) == len(want) and set(got) == want
+
+
+def test_points_far_from_borders_meet_no_edge(spark):
+    square = poly([(0, 0), (10, 0), (10, 10), (0, 10), (0, 0)])
+    polygons = spark.createDataFrame([("A", square)], "name string, geometry " + GEOMETRY.simpleString())
+    cells = polygon_cells(polygons, ["name"], cell=1.0)
+    inner = cells.where("row BETWEEN 1 AND 8 AND column BETWEEN 1 AND 8")
+    assert inner.count() == 64 and inner.where("NOT inside OR size(edges) > 0").isEmpty()
+    points = spark.createDataFrame([(5.5, 5.5)], "x double, y double")
+    text = points_in_polygons(points, polygons, ["name"])._jdf.queryExecution().optimizedPlan().toString()
+    join = next(line for line in text.splitlines() if "Join Inner" in line)
+    assert "row" in join and "column" in join
+
+
 def test_transverse_mercator_fixtures(spark):
     df = spark.createDataFrame([(0.0, 0.0), (3.0, 0.0)], "lon double, lat double")
     x, _ = tm_forward(F.col("lon"), F.col("lat"), F.lit(3.0))
