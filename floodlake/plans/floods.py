@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from floodlake import params
 from floodlake.functions.text import before_first, decimal_text, strip_literal, title_case
 from floodlake.functions.time import floor_days_between, parse_date, parse_timestamp, week_start, year_between
+from floodlake.operators.counts import observed
 from floodlake.operators.dedup import keep_first, priority_union
 from floodlake.operators.scaling import risk_label as risk_label_expr
 from floodlake.operators.scaling import seeded_split
@@ -43,17 +44,13 @@ def contains_filter(spark: SparkSession, data_dir: str, pattern: str = params.CO
     return archive.where(country_matches("country", pattern)).select(*ARCHIVE_COLUMNS)
 
 
-def coordinate_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each archive row flagged as located (both coordinates present) or not."""
-    archive = read_table(spark, data_dir, "flood_archive")
+def coordinate_split(spark: SparkSession, data_dir: str, seen: Observation | None = None) -> DataFrame:
+    """Each archive row flagged as located (both coordinates present) or not; `seen` counts both kinds."""
+    archive = observed(read_table(spark, data_dir, "flood_archive"), seen, located=F.count_if(has_point()),
+                       unlocated=F.count_if(~has_point()))
     return archive.select("register_no", "long", "lat", has_point().alias("located"))
 
 
-def coordinate_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many archive rows are located and how many are not."""
-    return coordinate_split(spark, data_dir).groupBy("located").agg(F.count(F.lit(1)).alias("rows"))
-
-
 def points_from_lonlat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point geometries (longitude first) for archive rows with both coordinates."""
     archive = read_table(spark, data_dir, "flood_archive")
@@ -132,9 +129,10 @@ def archive_floods_all(spark: SparkSession, data_dir: str, pattern: str = params
                           F.coalesce(decimal_text("severity"), F.lit(UNKNOWN)).alias("severity"))
 
 
-def clean_floods(spark: SparkSession, data_dir: str, targets: Sequence[str] = params.TARGET_STATES) -> DataFrame:
+def clean_floods(spark: SparkSession, data_dir: str, targets: Sequence[str] = params.TARGET_STATES,
+                 pattern: str = params.COUNTRY_PATTERN) -> DataFrame:
     """Located archive floods narrowed to the target states plus 'Unknown'."""
-    floods = archive_floods_all(spark, data_dir)
+    floods = archive_floods_all(spark, data_dir, pattern)
     loc = F.coalesce("location", F.lit(UNKNOWN))
     return floods.where(loc.isin([*targets, UNKNOWN])).withColumn("location", loc)
 
@@ -225,51 +223,54 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_first(monitor, ["location_id", "start"], ["event_id"])
 
 
-def resolved_monitor(spark: SparkSession, data_dir: str, years: tuple[int, int]) -> DataFrame:
-    """All monitor rows with parsed times, period flag, gazetteer columns and location."""
+def resolved_monitor(spark: SparkSession, data_dir: str, years: tuple[int, int], whole: bool) -> DataFrame:
+    """Monitor rows with parsed times, gazetteer columns and location; all of them, with a flag for those in
+    the period, or only those."""
     monitor = read_table(spark, data_dir, "flood_monitor").select("event_id", "location_id", "start", "end") \
-        .withColumn("start_ts", parse_timestamp("start")).withColumn("end_ts", parse_timestamp("end")) \
+        .withColumn("start_ts", parse_timestamp("start")) \
         .withColumn("in_period", F.coalesce(year_between(F.col("start_ts"), *years), F.lit(False)))
-    joined = with_gazetteer(monitor, gazetteer_ids(spark, data_dir))
+    chosen = (monitor if whole else monitor.where("in_period")).withColumn("end_ts", parse_timestamp("end"))
+    joined = with_gazetteer(chosen, gazetteer_ids(spark, data_dir))
     return resolve_locations(joined, states(spark, data_dir), params.ADMIN_CODE_TO_STATE)
 
 
+def monitor_stages(targets: Sequence[str] = params.TARGET_STATES) -> dict[str, Column]:
+    """How many monitor rows each stage reads, loses or keeps, as aggregates over all resolved rows."""
+    in_period = F.col("in_period")
+    unmapped = ~F.coalesce(F.col("admin1_code").isin(list(params.ADMIN_CODE_TO_STATE)), F.lit(False))
+    return {"input": F.count(F.lit(1)), "bad_start": F.count_if(F.col("start_ts").isNull()),
+            "in_period": F.count_if(in_period), "code_unmapped": F.count_if(in_period & unmapped),
+            "unresolved": F.count_if(in_period & (F.col("location") == UNKNOWN)),
+            "in_targets": F.count_if(in_period & F.col("location").isin(list(targets)))}
+
+
 def monitor_flood_rows(spark: SparkSession, data_dir: str, years: tuple[int, int] = params.STUDY_YEARS,
-                       targets: Sequence[str] = params.TARGET_STATES, country: str = params.COUNTRY) -> DataFrame:
-    """Monitor floods in the study years and target states, keeping event_id."""
-    monitor = read_table(spark, data_dir, "flood_monitor").select("event_id", "location_id", "start", "end") \
-        .withColumn("start_ts", parse_timestamp("start")).where(year_between(F.col("start_ts"), *years)) \
-        .withColumn("end_ts", parse_timestamp("end"))
-    joined = with_gazetteer(monitor, gazetteer_ids(spark, data_dir))
-    resolved = resolve_locations(joined, states(spark, data_dir), params.ADMIN_CODE_TO_STATE)
+                       targets: Sequence[str] = params.TARGET_STATES, country: str = params.COUNTRY,
+                       seen: Observation | None = None) -> DataFrame:
+    """Monitor floods in the study years and target states, keeping event_id.
+
+    With `seen`, rows outside the period are placed too, so that every stage can be counted.
+    """
+    resolved = observed(resolved_monitor(spark, data_dir, years, whole=seen is not None), seen, **monitor_stages(targets))
     days = floor_days_between("start_ts", "end_ts")
-    out = resolved.select("event_id", F.to_date("start_ts").alias("date"), "location",
-                          severity_from_days(days).alias("severity"), F.lit(country).alias("country"))
-    return out.where(F.col("location").isin(list(targets)))
+    return resolved.where(F.col("in_period") & F.col("location").isin(list(targets))) \
+        .select("event_id", F.to_date("start_ts").alias("date"), "location",
+                severity_from_days(days).alias("severity"), F.lit(country).alias("country"))
 
 
 def monitor_floods(spark: SparkSession, data_dir: str, years: tuple[int, int] = params.STUDY_YEARS,
-                   targets: Sequence[str] = params.TARGET_STATES) -> DataFrame:
-    """Monitor events geocoded, placed in states, given a duration severity."""
-    return monitor_flood_rows(spark, data_dir, years, targets).select("date", "location", "severity", "country")
+                   targets: Sequence[str] = params.TARGET_STATES, seen: Observation | None = None) -> DataFrame:
+    """Monitor events geocoded, placed in states, given a duration severity; `seen` counts the stages."""
+    return monitor_flood_rows(spark, data_dir, years, targets, seen=seen).select("date", "location", "severity", "country")
 
 
 def stage_counts(spark: SparkSession, data_dir: str, years: tuple[int, int] = params.STUDY_YEARS,
                  targets: Sequence[str] = params.TARGET_STATES) -> DataFrame:
     """Rows left after each monitor stage, in one pass over the resolved rows."""
-    rows = resolved_monitor(spark, data_dir, years)
-    in_period = F.col("in_period")
-    unmapped = ~F.coalesce(F.col("admin1_code").isin(list(params.ADMIN_CODE_TO_STATE)), F.lit(False))
-    counts = rows.agg(
-        F.count(F.lit(1)).alias("input"),
-        F.count_if(F.col("start_ts").isNull()).alias("bad_start"),
-        F.count_if(in_period).alias("in_period"),
-        F.count_if(in_period & unmapped).alias("code_unmapped"),
-        F.count_if(in_period & (F.col("location") == UNKNOWN)).alias("unresolved"),
-        F.count_if(in_period & F.col("location").isin(list(targets))).alias("in_targets"))
-    names = ["input", "bad_start", "in_period", "code_unmapped", "unresolved", "in_targets"]
-    stacked = ", ".join(f"'{n}', `{n}`" for n in names)
-    return counts.selectExpr(f"stack({len(names)}, {stacked}) as (stage, rows)") \
+    stages = monitor_stages(targets)
+    counts = resolved_monitor(spark, data_dir, years, whole=True).agg(*[c.alias(n) for n, c in stages.items()])
+    stacked = ", ".join(f"'{n}', `{n}`" for n in stages)
+    return counts.selectExpr(f"stack({len(stages)}, {stacked}) as (stage, rows)") \
         .select("stage", F.col("rows").cast("bigint"))
 
 
@@ -292,9 +293,12 @@ def flood_catalog_from(archive: DataFrame, monitor: DataFrame, recode: bool = Tr
     return merged
 
 
-def flood_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def flood_catalog(spark: SparkSession, data_dir: str, pattern: str = params.COUNTRY_PATTERN,
+                  years: tuple[int, int] = params.STUDY_YEARS,
+                  targets: Sequence[str] = params.TARGET_STATES) -> DataFrame:
     """The merged flood catalog: date, country, location, severity."""
-    merged = flood_catalog_from(archive_flood_rows(spark, data_dir), monitor_flood_rows(spark, data_dir))
+    merged = flood_catalog_from(archive_flood_rows(spark, data_dir, pattern, targets),
+                                monitor_flood_rows(spark, data_dir, years, targets))
     return merged.select("date", "country", "location", "severity")
 
 

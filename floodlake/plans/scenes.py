@@ -168,10 +168,12 @@ def search_scenes(catalog: DataFrame, boxes: DataFrame, run_date: str, mode: str
     return first.select("image_id", F.col("time_start").alias("date"), "region")
 
 
-def scene_search(spark: SparkSession, data_dir: str, run_date: str = "2024-09-30", mode: str = "IW") -> DataFrame:
-    """The first IW scene of the week before the run date over each capital's box."""
-    catalog = read_table(spark, data_dir, "scene_catalog")
-    return search_scenes(catalog, site_boxes(spark, data_dir), run_date, mode)
+def scene_search(spark: SparkSession, data_dir: str, run_date: str = "2024-09-30", mode: str = "IW",
+                 regions: Sequence[str] | None = None) -> DataFrame:
+    """The first scene of the week before the run date over each capital's box; `regions` names some capitals."""
+    boxes = site_boxes(spark, data_dir)
+    boxes = boxes if regions is None else boxes.where(F.col("region").isin(list(regions)))
+    return search_scenes(read_table(spark, data_dir, "scene_catalog"), boxes, run_date, mode)
 
 
 def log_scene_search(spark: SparkSession, data_dir: str, log_root: str, run_date: str = "2024-09-30",

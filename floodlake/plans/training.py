@@ -4,8 +4,9 @@ then widened with land-use, scene and nearest-window weather features."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodlake import params
@@ -149,22 +150,27 @@ def lookup_features(samples: DataFrame, tables: Sequence[tuple[DataFrame, str]])
     return out.drop("_region")
 
 
-def feature_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training samples with the land-use and scene-count pivots attached."""
+def feature_lookup_join(spark: SparkSession, data_dir: str, samples: DataFrame | None = None,
+                        areas: DataFrame | None = None) -> DataFrame:
+    """Training samples with the land-use and scene-count pivots attached.
+
+    ``samples`` and ``areas`` may be the stored training and socioeconomic tables."""
     from floodlake.plans.landuse import landuse_pivot
     from floodlake.plans.scenes import scene_pivot
-    samples = training_table(spark, data_dir)
-    return lookup_features(samples, [(landuse_pivot(spark, data_dir), "state"),
+    samples = training_table(spark, data_dir) if samples is None else samples
+    return lookup_features(samples, [(landuse_pivot(spark, data_dir, areas), "state"),
                                      (scene_pivot(spark, data_dir, params.CITY_TO_STATE), "region")])
 
 
-def feature_matrix(spark: SparkSession, data_dir: str, weather: str = "nearest") -> DataFrame:
+def feature_matrix(spark: SparkSession, data_dir: str, weather: str = "nearest", samples: DataFrame | None = None,
+                   areas: DataFrame | None = None) -> DataFrame:
     """Train and test samples with land-use areas, weekly scene counts and weather
     window features (nearest window, then the site mean; ``weather='site_mean'``
     uses the site mean only). Remaining numeric gaps become 0; text stays.
-    Weekly windows and samples feed two joins each, so they are checkpointed once."""
+    Weekly windows and samples feed two joins each, so they are checkpointed once.
+    ``samples`` and ``areas`` may be the stored training and socioeconomic tables."""
     windows = weather_feature_rows(spark, data_dir).checkpoint(eager=True)
-    wide = feature_lookup_join(spark, data_dir).drop("city").withColumn("site", F.lower("location"))
+    wide = feature_lookup_join(spark, data_dir, samples, areas).drop("city").withColumn("site", F.lower("location"))
     if weather == "site_mean":
         with_weather = wide.withColumns({f: F.lit(None).cast("double") for f in FEATURES})
     else:
@@ -175,32 +181,39 @@ def feature_matrix(spark: SparkSession, data_dir: str, weather: str = "nearest")
     return filled.na.fill(0, numeric)
 
 
+def dashboard_tables(matrix: DataFrame) -> dict[str, DataFrame]:
+    """The dashboard's tables by name, from a written or checkpointed feature matrix: land-use areas per state and
+    class, weekly scene counts per region, weather features per location and date.
+
+    Areas and scene counts depend on the location alone, so distinct locations are taken before columns become rows.
+    """
+    def unfolded(prefix: str, place: str, key: Column, value: Column, names: tuple[str, str]) -> DataFrame | None:
+        columns = [c for c in matrix.columns if c.startswith(prefix)]
+        if not columns:
+            return None
+        cells = F.array(*[F.struct(F.lit(c.removeprefix(prefix)).alias("key"), F.col(f"`{c}`").cast("double").alias("value"))
+                          for c in columns])
+        wide = matrix.select(F.col("location").alias(place), *[f"`{c}`" for c in columns]).distinct()
+        return wide.select(place, F.explode(cells).alias("cell")).select(place, key.alias(names[0]), value.alias(names[1]))
+
+    key, value = F.col("cell.key"), F.col("cell.value")
+    areas = unfolded("area_", "state", key, value, ("landuse_type", "area_sqm"))
+    scenes = unfolded("images_", "region", key.cast("date"), value.cast("bigint"), ("week_start_date", "image_count"))
+    weather = matrix.select(F.col("location").alias("city"), F.col("date").alias("window_start_date"), *FEATURES).distinct()
+    tables = {"socioeconomic": areas, "sentinel_features": None if scenes is None else scenes.where("image_count > 0"),
+              "weather_features": weather}
+    return {name: table for name, table in tables.items() if table is not None}
+
+
+def stacked(tables: dict[str, DataFrame]) -> DataFrame:
+    """All tables in one, with their names in ``table_name``."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                  [table.withColumn("table_name", F.lit(name)) for name, table in tables.items()])
+
+
 def serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's three tables derived from the feature matrix, stacked:
-    land-use areas per state and class, weekly scene counts per region, and the
-    weather features per location and date (one ``table_name`` each)."""
-    fm = feature_matrix(spark, data_dir)
-    area_cols = [c for c in fm.columns if c.startswith("area_")]
-    image_cols = [c for c in fm.columns if c.startswith("images_")]
-    parts = []
-    if area_cols:
-        land = fm.select(F.col("location").alias("state"), F.explode(F.array(*[
-            F.struct(F.lit(c[len("area_"):]).alias("landuse_type"), F.col(c).cast("double").alias("area_sqm"))
-            for c in area_cols])).alias("kv")).select("state", "kv.*").distinct()
-        parts.append(land.withColumn("table_name", F.lit("socioeconomic")))
-    if image_cols:
-        scenes = fm.select(F.col("location").alias("region"), F.explode(F.array(*[
-            F.struct(F.lit(c[len("images_"):]).cast("date").alias("week_start_date"),
-                     F.col(c).cast("bigint").alias("image_count")) for c in image_cols])).alias("kv")) \
-            .select("region", "kv.*").where(F.col("image_count") > 0).distinct()
-        parts.append(scenes.withColumn("table_name", F.lit("sentinel_features")))
-    weather = fm.select(F.col("location").alias("city"), F.col("date").alias("window_start_date"), *FEATURES) \
-        .distinct().withColumn("table_name", F.lit("weather_features"))
-    parts.append(weather)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    """The dashboard's three tables derived from the feature matrix, stacked."""
+    return stacked(dashboard_tables(feature_matrix(spark, data_dir).checkpoint(eager=True)))
 
 
 def training_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,14 @@ feature table current with keyed upserts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from floodlake import params
 from floodlake.functions.text import recode_passthrough
 from floodlake.functions.time import parse_timestamp
+from floodlake.operators.counts import observed
 from floodlake.operators.ordering import number_rows
 from floodlake.operators.windows import weekly_weather_windows
 from floodlake.schemas import WEATHER_FEATURES
@@ -42,18 +43,13 @@ def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_obs(spark, data_dir).select("id", "timestamp", parse_timestamp("timestamp").alias("ts"))
 
 
-def drop_invalid_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observations whose time text parses, with the parsed ``ts`` beside them."""
-    obs = with_parsed_time(weather_obs(spark, data_dir))
+def drop_invalid_time(spark: SparkSession, data_dir: str, seen: Observation | None = None) -> DataFrame:
+    """Observations whose time text parses, with the parsed ``ts`` beside them; `seen` counts those dropped."""
+    obs = observed(with_parsed_time(weather_obs(spark, data_dir)), seen, input=F.count(F.lit(1)),
+                   bad_time=F.count_if(F.col("ts").isNull()))
     return obs.where(F.col("ts").isNotNull()).select("id", "city", "ts", *MEASURES)
 
 
-def invalid_time_count(spark: SparkSession, data_dir: str) -> int:
-    """How many observations the time filter drops."""
-    obs = with_parsed_time(weather_obs(spark, data_dir))
-    return obs.agg(F.count_if(F.col("ts").isNull())).first()[0]
-
-
 def impute_constants(spark: SparkSession, data_dir: str, values: dict | None = None) -> DataFrame:
     """Missing measures filled with fixed constants; text columns untouched."""
     values = values or params.IMPUTE
@@ -72,9 +68,11 @@ def distinct_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_obs(spark, data_dir).groupBy("city").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def clean_observations(obs: DataFrame, fill_zero: bool) -> DataFrame:
-    """Rows with a parsed time and a city; optionally nulls counted as zero."""
-    parsed = with_parsed_time(obs).where(F.col("ts").isNotNull() & F.col("city").isNotNull())
+def clean_observations(obs: DataFrame, fill_zero: bool, seen: Observation | None = None) -> DataFrame:
+    """Rows with a parsed time and a city; optionally nulls counted as zero. `seen` counts the rows left out."""
+    timed = F.col("ts").isNotNull()
+    parsed = observed(with_parsed_time(obs), seen, input=F.count(F.lit(1)), bad_time=F.count_if(~timed),
+                      no_city=F.count_if(timed & F.col("city").isNull())).where(F.col("ts").isNotNull() & F.col("city").isNotNull())
     return parsed.na.fill(0.0, list(MEASURES)) if fill_zero else parsed
 
 
@@ -85,9 +83,9 @@ def anchored_window_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_weather_windows(obs, "city", "ts")
 
 
-def weather_features(obs: DataFrame, run_date: str = params.RUN_DATE) -> DataFrame:
+def weather_features(obs: DataFrame, run_date: str = params.RUN_DATE, seen: Observation | None = None) -> DataFrame:
     """The stored feature rows: as the window means, but null measures count as 0."""
-    clean = clean_observations(obs, fill_zero=True)
+    clean = clean_observations(obs, fill_zero=True, seen=seen)
     return weekly_weather_windows(clean, "city", "ts").withColumn("feature_date", F.lit(run_date).cast("date"))
 
 
@@ -100,9 +98,10 @@ def weather_feature_store(spark: SparkSession, root: str) -> VersionedTable:
 
 
 def refresh_weather_features(spark: SparkSession, data_dir: str, store_root: str,
-                             run_date: str = params.RUN_DATE) -> DataFrame:
-    """Compute the weekly features and upsert them into the stored table."""
-    return weather_feature_store(spark, store_root).upsert(weather_feature_rows(spark, data_dir, run_date))
+                             run_date: str = params.RUN_DATE, seen: Observation | None = None) -> DataFrame:
+    """Compute the weekly features and upsert them into the stored table; `seen` counts the rows left out."""
+    rows = weather_features(weather_obs(spark, data_dir), run_date, seen)
+    return weather_feature_store(spark, store_root).upsert(rows)
 
 
 def weather_feature_table(spark: SparkSession, data_dir: str, run_date: str = params.RUN_DATE) -> DataFrame:
