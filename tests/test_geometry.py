@@ -12,7 +12,7 @@ from floodlake.functions.projection import tm_forward
 from floodlake.operators.boxes import geometry_meets_box
 from floodlake.operators.polygons import even_odd_area
 from floodlake.operators.spatial import locate_points, points_in_polygons, polygon_cells
-from floodlake.operators.validity import repair_geometries, valid_features
+from floodlake.operators.validity import features_with_meeting_parts, repair_geometries, valid_features
 from floodlake.plans.landuse import feature_areas, land_use
 from floodlake.schemas import GEOMETRY
 
@@ -245,3 +245,32 @@ def test_repair_unions_overlapping_parts(spark):
     shapes = {r.feature_id: r.geometry for r in fixed.collect()}
     assert shapes[8].type == "Polygon" and shapes[9].type == "MultiPolygon"
     assert all(jts_valid(spark, g) for g in shapes.values())
+
+
+def test_many_parts_with_holes_are_repaired(spark):
+    square = lambda x, y, size: [(x, y), (x + size, y), (x + size, y + size), (x, y + size), (x, y)]
+    apart = [[square(4 * i, 4 * j, 3), square(4 * i + 1, 4 * j + 1, 1)] for i in range(60) for j in range(60)]
+    holes = [square(2 * i + 1, 2 * j + 1, 1) for i in range(60) for j in range(60)]
+    rows = [(1, multi(*apart)), (2, poly(square(0, 0, 200), *holes)), (3, multi(*apart[:50], [square(0, 0, 5)]))]
+    fixed = {r.feature_id: r.geometry for r in repair_geometries(spark.createDataFrame(rows, GEOM), "feature_id").collect()}
+    assert [len(part) for part in fixed[1].coords] == [2] * 3600
+    assert [len(part) for part in fixed[2].coords] == [3601]
+    assert jts_valid(spark, fixed[3])
+
+
+def test_parts_with_meeting_boxes_are_found_as_by_all_pairs(spark):
+    draw = random.Random(8)
+    rows, want = [], set()
+    for key in range(60):
+        boxes = []
+        for part in range(draw.choice([1, 2, 5, 12])):
+            x, y = draw.randint(0, 40), draw.randint(0, 40)
+            w, h = (draw.choice([1, 2, 2, 25]) for _ in range(2))
+            boxes.append((x, y, x + w, y + h))
+            rows += [(key, part, float(x), float(y), float(x + w), float(y)), (key, part, float(x + w), float(y), float(x), float(y + h))]
+        if any(a[0] <= b[2] and b[0] <= a[2] and a[1] <= b[3] and b[1] <= a[3]
+               for i, a in enumerate(boxes) for b in boxes[:i]):
+            want.add(key)
+    frame = spark.createDataFrame(rows, "id long, part int, x1 double, y1 double, x2 double, y2 double")
+    assert {r.id for r in features_with_meeting_parts(frame, "id").collect()} == want
+    assert 0 < len(want) < 60
