@@ -16,7 +16,7 @@ from floodlake.llm import frames, vectors
 
 SCALE = 1024
 #: Shares of the lists after which the bounds are compared.
-DEPTHS = (1 / 4, 1.0)
+DEPTHS = (1 / 4, 1 / 2, 3 / 4, 9 / 10, 1.0)
 #: Candidates, as a multiple of k, that may be left when reading stops.
 LEFT_OVER = 8
 
@@ -31,11 +31,11 @@ class SortedLists:
         self.order = np.stack([order, order[:, ::-1]])
         self.values = np.stack([values, values[:, ::-1]])
 
-    def candidates(self, query: np.ndarray, k: int) -> np.ndarray:
-        """Positions that may be among the k best; everything else provably is not."""
+    def candidates(self, query: np.ndarray, k: int) -> tuple[np.ndarray, int]:
+        """Positions that may be among the k best, everything else provably is not; and how far each list was read."""
         count, end, lists = len(self.rows), (query >= 0).astype(int), np.arange(len(query))
         if count <= LEFT_OVER * k:
-            return np.arange(count)
+            return np.arange(count), 0
         least = self.values[end, lists, -1] * query
         known, floor, read = np.zeros(count), np.full(count, least.sum()), 0
         for depth in DEPTHS:
@@ -43,7 +43,7 @@ class SortedLists:
             at = self.order[end, lists, read:until].ravel()
             known += np.bincount(at, (self.values[end, lists, read:until] * query[:, None]).ravel(), count)
             if until >= count:  # all is read, and what is known are the final scores
-                return np.flatnonzero(known >= np.partition(known, count - k)[count - k])
+                return np.flatnonzero(known >= np.partition(known, count - k)[count - k]), count
             floor -= np.bincount(at, np.repeat(least, until - read), count)
             last = self.values[end, lists, until - 1] * query
             seen = self.order[end, lists, :until].ravel() if read else at
@@ -51,9 +51,9 @@ class SortedLists:
             bar = np.partition(known + floor, count - k)[count - k]
             possible = np.flatnonzero(known + ceiling >= bar)
             if len(possible) <= LEFT_OVER * k:
-                return possible
+                return possible, until
             read = until
-        return np.arange(count)
+        return np.arange(count), read
 
 
 def _best(k: int):
@@ -61,7 +61,7 @@ def _best(k: int):
         lists = SortedLists(np.floor(SCALE * rows).astype(np.int64))
         found = []
         for query_id, query in zip(query_ids, np.floor(SCALE * queries).astype(np.int64)):
-            possible = lists.candidates(query, k + 1)  # the query itself may be one
+            possible, _ = lists.candidates(query, k + 1)  # the query itself may be one
             possible = possible[ids[possible] != query_id]
             score = lists.rows[possible] @ query
             chosen = vectors.first_k(score, ids[possible], k)

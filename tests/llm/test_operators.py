@@ -63,6 +63,26 @@ def test_top_k_products_equal_brute_force(spark, vectors):
     assert found == want
 
 
+def test_sorted_lists_stop_before_their_end_and_keep_the_best():
+    rows = np.floor(1024 * np.random.default_rng(6).standard_normal((3000, 32))).astype(np.int64)
+    lists = topk.SortedLists(rows)
+    for query in rows[::100]:
+        possible, read = lists.candidates(query, 11)
+        best = np.argsort(-(rows @ query), kind="stable")[:11]
+        assert read < len(rows) and set(best) <= set(possible) and len(possible) <= topk.LEFT_OVER * 11
+
+
+@pytest.mark.parametrize("search", [topk.top_k_products, forest.nearest_by_cosine])
+def test_vector_searches_on_odd_tables(spark, search):
+    schema = "vec_id long, embedding array<double>, score string, rank string, vector int"
+    empty = search(spark.createDataFrame([], schema), F.col("vec_id") % 2 == 0, 3)
+    assert empty.columns == ["query_id", "rank", "vec_id", "score"] and empty.count() == 0
+    rows = [(i, [1.0, i / 8], "x", None, i) for i in (0, 1, 1, 2, 2)]  # repeated ids count once
+    got = search(spark.createDataFrame(rows, schema), F.col("vec_id") % 2 == 0, 3).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.rank, r.vec_id) for r in got if r.query_id == 0] == [(0, 1, 1), (0, 2, 2)]
+    assert sorted(r.vec_id for r in got if r.query_id == 2) == [0, 1]
+
+
 def test_forest_finds_nine_tenths_of_the_nearest(spark, vectors):
     got = forest.nearest_by_cosine(vectors[0], F.col("vec_id") % 50 == 0, 5).collect()
     unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
