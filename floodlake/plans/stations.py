@@ -4,7 +4,10 @@ the site weather series built from the chosen stations' daily records."""
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,34 +74,48 @@ def stations_with_data(days: DataFrame, first: str = "2014-01-01", last: str = "
         .select("station_id").distinct()
 
 
-def assign_exclusive(candidates: DataFrame, order: str = "geonameid") -> DataFrame:
-    """Sequential exclusive assignment, computed in parallel rounds.
+def _taken_in_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows (site, station, ...) sorted by site and preference, those by which a site takes a free station."""
+    settled, taken = None, set()
+    for batch in batches:
+        takes = []
+        for site, station in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            takes.append(site != settled and station not in taken)
+            if takes[-1]:
+                settled = site
+                taken.add(station)
+        yield batch.select([0, 1]).filter(pa.array(takes, pa.bool_()))
 
-    The rule: sites in ``order`` each take their lowest-ranked candidate that no
-    earlier site took. In a round, a site is fixed to its best remaining
-    station when no earlier unfinished site still lists that station; this can
-    never disagree with the sequential rule, and the earliest unfinished site
-    is always fixed, so the loop ends with exactly the sequential answer. Each
-    round is a few joins over the remaining candidates, checkpointed to keep
-    the lineage short. Returns (order, station_id) for the fixed sites.
+
+def assign_exclusive(candidates: DataFrame, order: str = "geonameid", task_sites: int = 100_000) -> DataFrame:
+    """Exclusive assignment: sites in ``order`` each take their lowest-ranked candidate that no earlier site took.
+
+    One task settles up to ``task_sites`` sites, the first in order, one after the other; it holds just the stations
+    taken. While more sites are left, a parallel round follows: it fixes every site whose best remaining station
+    no earlier unfinished site lists, which can't disagree with the rule. Most sites of a large table are settled
+    by the rounds, and long chains of sites that wait for each other by the tasks. Sites without an ``order`` get
+    no station. Returns (order, station_id) for the sites that got one.
     """
-    spark = candidates.sparkSession
-    remaining = candidates.select(order, "station_id", "rank").checkpoint(eager=True)
-    fixed = None
-    while not remaining.isEmpty():
+    columns = [order, "station_id"]
+    schema = candidates.select(*columns).schema
+    in_order = lambda rows: rows.repartition(1).sortWithinPartitions(order, "rank", "station_id").mapInArrow(
+        _taken_in_order, schema)
+    remaining = candidates.select(*columns, "rank").where(F.col(order).isNotNull()).checkpoint(eager=True)
+    fixed = []
+    while True:
+        first = remaining.select(order).distinct().orderBy(order).limit(task_sites + 1)
+        sites, last = first.agg(F.count("*"), F.max(order)).first()
+        if sites <= task_sites:
+            return reduce(DataFrame.unionByName, [*fixed, in_order(remaining)])
+        now = in_order(remaining.where(F.col(order) < last)).checkpoint(eager=True)
+        remaining = remaining.where(F.col(order) >= last).join(now, "station_id", "left_anti").checkpoint(eager=True)
         best = keep_first(remaining, [order], ["rank", "station_id"])
         claimant = remaining.groupBy("station_id").agg(F.min(order).alias("_first"))
-        now = best.join(claimant, "station_id").where(F.col("_first") == F.col(order)).select(order, "station_id")
-        now = now.checkpoint(eager=True)
-        if now.isEmpty():
-            raise RuntimeError(f"no site could be settled; is {order} null or repeated?")
-        fixed = now if fixed is None else fixed.unionByName(now)
-        done_sites, taken = now.select(order), now.select("station_id")
-        remaining = remaining.join(done_sites, order, "left_anti").join(taken, "station_id", "left_anti") \
+        free = best.join(claimant, "station_id").where(F.col("_first") == F.col(order)).select(*columns) \
             .checkpoint(eager=True)
-    if fixed is None:
-        return spark.createDataFrame([], candidates.select(order, "station_id").schema)
-    return fixed
+        fixed += [now, free]
+        remaining = remaining.join(free.select(order), order, "left_anti").join(
+            free.select("station_id"), "station_id", "left_anti").select(*columns, "rank").checkpoint(eager=True)
 
 
 def assignments(spark: SparkSession, data_dir: str) -> DataFrame:

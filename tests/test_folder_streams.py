@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from floodlake.params import TARGET_STATES
@@ -48,11 +51,46 @@ def test_weather_features_survive_an_empty_batch_and_keep_city_text(spark, scrat
     assert {r.city for r in got} == {"05"}
 
 
-def test_every_site_of_a_chain_gets_a_station(spark):
+def test_a_late_day_moves_all_windows_of_its_city_after_a_restart(spark, scratch):
+    # made-up payloads: after a restart, city A gets rows of a known and of an earlier day
+    body = '{"main": {"temp": %d, "humidity": 50}}'
+    runs = [[(1, "A", "2024-07-10 10:00:00", body % 20), (2, "B", "2024-07-10 10:00:00", body % 5)],
+            [(3, "A", "2024-07-08 09:00:00", body % 26), (4, "A", "2024-07-10 12:00:00", body % 14)], []]
+    for landed in runs:
+        if landed:
+            (spark.createDataFrame(landed, "payload_id long, site string, fetched_at string, body string")
+             .withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
+             .select(*TABLES["weather_payloads"].names).coalesce(1).write.mode("append").parquet(f"{scratch}/in"))
+        weather_features.run_weather_feature_stream(spark, f"{scratch}/in", f"{scratch}/s", f"{scratch}/t", f"{scratch}/ck")
+    got = {(r.city, str(r.window_start_date), r.avg_temperature_7d)
+           for r in weather_features.read_features(spark, f"{scratch}/t").collect()}
+    assert got == {("A", "2024-07-08", 20.0), ("B", "2024-07-10", 5.0)}
+    assert weather_features.daily_sum_table(spark, f"{scratch}/s").read().count() == 3
+
+
+@pytest.mark.parametrize("task_sites", [100_000, 400])
+def test_every_site_of_a_long_chain_gets_a_station(spark, task_sites):
     # each site prefers the station that the site before it takes
-    pairs = [(i, f"W{i - 1}", 1) for i in range(1, 7)] + [(i, f"W{i}", 2) for i in range(7)]
-    got = stations.assign_exclusive(spark.createDataFrame(pairs, "geonameid long, station_id string, rank int"))
-    assert {r.geonameid: r.station_id for r in got.collect()} == {i: f"W{i}" for i in range(7)}
+    pairs = [(i, f"W{i - 1}", 1) for i in range(1, 1000)] + [(i, f"W{i}", 2) for i in range(1000)] + [(None, "W0", 1)]
+    got = stations.assign_exclusive(spark.createDataFrame(pairs, "geonameid long, station_id string, rank int"),
+                                    task_sites=task_sites)
+    assert sorted(tuple(r) for r in got.collect()) == [(i, f"W{i}") for i in range(1000)]
+
+
+@pytest.mark.parametrize("task_sites", [1000, 25])
+def test_assignment_follows_the_order_of_sites(spark, task_sites):
+    draw = random.Random(task_sites)
+    lists = {site: draw.sample(range(70), draw.randint(1, 6)) for site in range(80)}
+    taken, want = set(), {}
+    for site, wished in lists.items():
+        choice = next((s for s in wished if s not in taken), None)
+        if choice is not None:
+            want[site] = f"W{choice}"
+            taken.add(choice)
+    rows = [(site, f"W{s}", rank) for site, wished in lists.items() for rank, s in enumerate(wished)]
+    got = stations.assign_exclusive(spark.createDataFrame(rows, "geonameid long, station_id string, rank int"),
+                                    task_sites=task_sites)
+    assert {r.geonameid: r.station_id for r in got.collect()} == want
 
 
 def test_all_target_states_have_scene_counts(spark, sf001):
