@@ -33,6 +33,23 @@ def test_upsert_replaces_inserts_and_is_idempotent(spark, scratch):
     assert rows(t.upsert(new)) == once
 
 
+def test_upsert_of_one_key_leaves_other_buckets_alone(spark, scratch):
+    schema = spark.createDataFrame([], "k string, day int, v long").schema
+    t = VersionedTable(spark, scratch, schema, keys=("k", "day"), bucket_by=("k",), buckets=8)
+    assert not t.exists() and t.read().count() == 0
+    old = [(None if i == 7 else f"k{i}", day, i) for i in range(40) for day in (1, 2)]
+    before = set(t.replace(spark.createDataFrame(old, schema)).inputFiles())
+    again = VersionedTable(spark, scratch, schema, keys=("k", "day"), bucket_by=("k",), buckets=3)  # keeps its eight
+    after = again.upsert(spark.createDataFrame([("k3", 2, 300), (None, 1, 700)], schema))
+    changed = {("k3", 2): 300, (None, 1): 700}
+    assert {(r.k, r.day, r.v) for r in after.collect()} == {(k, day, changed.get((k, day), v)) for k, day, v in old}
+    assert len(before) == 8 and len(before & set(after.inputFiles())) >= 6
+    wanted = spark.createDataFrame([("k3",), (None,), ("unknown",)], "k string")
+    assert {(r.k, r.day) for r in t.read_matching(wanted).collect()} == {("k3", 1), ("k3", 2), (None, 1), (None, 2)}
+    assert t.upsert(spark.createDataFrame([], schema)).count() == 80
+    assert t.replace(spark.createDataFrame([], schema)).count() == 0 and t.exists()
+
+
 def test_update_never_inserts(spark):
     target = spark.createDataFrame([("a", "x"), ("b", "y")], "s string, c string")
     source = spark.createDataFrame([("a", "x", 5.0), ("z", "z", 1.0)], "s string, c string, area double")
