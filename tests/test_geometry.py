@@ -274,3 +274,31 @@ def test_parts_with_meeting_boxes_are_found_as_by_all_pairs(spark):
     frame = spark.createDataFrame(rows, "id long, part int, x1 double, y1 double, x2 double, y2 double")
     assert {r.id for r in features_with_meeting_parts(frame, "id").collect()} == want
     assert 0 < len(want) < 60
+
+
+def test_rings_that_never_meet_themselves_need_no_joins(spark, monkeypatch):
+    from floodlake.operators import polygons, validity
+    angles = [math.pi * i / 50 for i in range(100)]
+    star = [((2 + i % 2) * math.cos(a), (2 + i % 2) * math.sin(a)) for i, a in enumerate(angles)]
+    rings = {1: star + star[:1], 2: star[::-1], 3: [(0, 0), (2, 0), (4, 0), (4, 4), (0, 4), (0, 0)],
+             4: [(0, 0), (2, 2), (2, 0), (0, 2), (0, 0)],                   # crosses itself
+             5: [(0, 0), (4, 0), (2, 2), (4, 4), (0, 4), (2, 2), (0, 0)],   # passes a vertex twice
+             6: [(0, 0), (4, 0), (4, 4), (2, 0), (0, 4), (0, 0)],           # a vertex on another segment
+             7: [(0, 0), (4, 0), (4, 4), (4, -2), (0, 0)]}                  # turns back on itself
+    layer = spark.createDataFrame([(k, poly(r)) for k, r in rings.items()], GEOM)
+    joined, kept = [], polygons.even_odd_boundary
+
+    def seen(part, key, geometry="geometry"):
+        joined.append({r[key] for r in part.select(key).collect()})
+        return kept(part, key, geometry)
+    monkeypatch.setattr(polygons, "even_odd_boundary", seen)
+    monkeypatch.setattr(validity, "even_odd_boundary", seen)
+    areas = {r.feature_id: r.area for r in even_odd_area(layer, "feature_id").collect()}
+    fixed = {r.feature_id: r.geometry for r in repair_geometries(layer, "feature_id").collect()}
+    assert joined == [{4, 5, 6, 7}] * 2
+    for k, ring in rings.items():
+        assert areas[k] == pytest.approx(even_odd_brute([[(float(x), float(y)) for x, y in ring]])), k
+    for k in (1, 2, 3):
+        shell = [(v.x, v.y) for v in fixed[k].coords[0][0]]
+        assert fixed[k].type == "Polygon" and shell[0] == shell[-1] and set(shell) == set(rings[k])
+        assert sum(a[0] * b[1] - b[0] * a[1] for a, b in zip(shell, shell[1:])) / 2 == pytest.approx(areas[k])
