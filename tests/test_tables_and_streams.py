@@ -67,6 +67,24 @@ def test_csv_round_trip_keeps_spaces_and_quarantines(spark, scratch):
     assert bad.count() == 0
 
 
+def test_one_large_csv_file_is_read_in_pieces(spark, scratch):
+    schema = TABLES["flood_monitor"]
+    row = F.struct(F.col("id").alias("event_id"), F.lit(" g-1").alias("location_id"), F.lit("2020-01-01").alias("start"),
+                   F.lit(None).cast("string").alias("end"), F.lit(1.5).alias("area_km2"),
+                   F.when(F.col("id") % 2 == 0, 'a "quoted", title').otherwise('"').alias("title"))
+    df = spark.range(5000).select(row.alias("r")).select("r.*")
+    write_csv(df, f"{scratch}/plain", single_file=True)
+    write_csv(df.withColumn("title", F.when(F.col("event_id") == 9, 'two\n"lines", here').otherwise(F.col("title"))),
+              f"{scratch}/broken", single_file=True)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 50_000)
+    try:
+        plain, broken = (read_csv(spark, f"{scratch}/{name}", schema)[0] for name in ("plain", "broken"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert plain.rdd.getNumPartitions() > 3 and rows(plain) == rows(df)
+    assert broken.count() == 5000 and broken.where("event_id = 9").first().title == 'two\n"lines", here'
+
+
 def test_geojson_layers_round_trip(spark, sf0001, scratch):
     layer = read_table(spark, sf0001, "land_use")
     write_layers(layer, f"{scratch}/layers", "layer", ["feature_id", "osm_id", "landuse"], crs_col="crs")
