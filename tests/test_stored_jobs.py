@@ -112,3 +112,13 @@ def test_feature_files_and_dashboard_tables_come_from_stored_tables(spark, sf000
         same = [v for (state, kind), v in known.items()
                 if state == r.state and kind.lower().replace(" ", "_") == r.landuse_type]
         assert r.area_sqm == pytest.approx(sum(same))
+
+
+def test_wide_training_files_are_compressed(spark, scratch):
+    wide = spark.range(2000).select(F.when(F.col("id") % 5 == 0, "test").otherwise("train").alias("split"), "id",
+                                    *[F.lit(123456.789).alias(f"area_{i}") for i in range(50)])
+    stored.store_parts(wide, "files", scratch)
+    for part, rows in (("train", 1600), ("test", 400)):
+        files = list(Path(f"{scratch}/files/{part}".removeprefix("file:")).glob("part-*"))
+        assert sum(f.stat().st_size for f in files) < rows * 50
+        assert spark.read.csv(f"{scratch}/files/{part}", header=True).count() == rows
