@@ -27,6 +27,8 @@ END_ID = 2
 STRIPE_BYTES = 16 << 20
 #: Distinct pieces a Python process remembers before it starts afresh.
 REMEMBERED = 900_000
+#: New pieces are encoded so many to a text, with this sign between them.
+JOINED, JOINER = 50, "|"
 
 
 def _letters_and_signs() -> np.ndarray:
@@ -61,6 +63,24 @@ class WordEncoder:
 
     def __init__(self, tokenizer):
         self.tokenizer, self.known = tokenizer, {}
+        self.joiner = tokenizer.encode(JOINER, add_special_tokens=False).ids
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces and remember their ids. One text of many pieces takes less time than many texts."""
+        alone = [piece for piece in pieces if JOINER in piece or len(self.joiner) != 1]
+        rest = [piece for piece in pieces if JOINER not in piece] if len(self.joiner) == 1 else []
+        groups = [rest[first:first + JOINED] for first in range(0, len(rest), JOINED)]
+        texts = [f" {JOINER} ".join(group) for group in groups]
+        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(encoded.ids, np.uint32)
+            cuts = (4 * np.flatnonzero(ids == self.joiner[0])).tolist()
+            if len(cuts) != len(group) - 1:  # a piece holds the joiner's id itself
+                alone += group
+                continue
+            stored = ids.tobytes()
+            self.known.update((piece, stored[a + 4:z]) for piece, a, z in zip(group, [-4, *cuts], [*cuts, len(stored)]))
+        for piece, encoded in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
+            self.known[piece] = array("I", encoded.ids).tobytes()
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         """Ids of each text in a buffer of UTF-8."""
@@ -70,9 +90,7 @@ class WordEncoder:
         texts = [spaced[a:z].decode().split(" ") for a, z in zip(ends[:-1].tolist(), ends[1:].tolist())]
         new = list(set().union(*texts).difference(self.known))
         for first in range(0, len(new), 10_000):
-            part = new[first:first + 10_000]
-            for piece, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[piece] = array("I", encoded.ids).tobytes()
+            self._learn(new[first:first + 10_000])
         return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.uint32) for pieces in texts]
 
 
